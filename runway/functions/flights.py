@@ -76,7 +76,7 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     date_text = J.string_field(v, "flight_date")
     typed: dict[str, Column] = {
         "flight_date": F.when(
-            date_text.rlike(DATE_TEXT), F.try_to_date(date_text, F.lit("yyyy-MM-dd"))
+            date_text.rlike(DATE_TEXT), F.try_to_date(date_text, "yyyy-MM-dd")
         )
     }
     for name in schemas.FLIGHT_STRING_COLUMNS:
