@@ -68,44 +68,57 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``verdict`` is the first of: ``malformed`` (not a JSON object),
     ``missing`` (a field absent or null), ``bad_type`` (a field of the wrong
     kind), ``unknown_key`` (any other key), else ``ok``.
+
+    The text is parsed once per line; each field's kind and raw value are
+    then read once in a second projection and combined in a third, which
+    keeps every generated expression small.
     """
     obj = "__flight_obj"
+    names = schemas.FLIGHT_COLUMNS
+    text_fields = ["flight_date", *schemas.FLIGHT_STRING_COLUMNS]
     staged = lines.withColumn(obj, J.json_object(F.col(line_col)))
     v = F.col(obj)
-
-    date_text = J.string_field(v, "flight_date")
-    typed: dict[str, Column] = {
-        "flight_date": F.when(
-            date_text.rlike(DATE_TEXT), F.try_to_date(date_text, "yyyy-MM-dd")
-        )
-    }
-    for name in schemas.FLIGHT_STRING_COLUMNS:
-        typed[name] = J.string_field(v, name)
-    for name in schemas.FLIGHT_INTEGER_COLUMNS:
-        typed[name] = J.integer_field(v, name)
-
+    kinds = [J.kind(v, n).alias(f"__kind_{n}") for n in names]
+    raws = [
+        F.try_variant_get(v, f"$['{n}']", "string" if n in text_fields else "bigint").alias(f"__raw_{n}")
+        for n in names
+    ]
+    key_count = F.size(J.object_keys(v)).alias("__keys")
+    read = staged.select("*", *kinds, *raws, key_count)
+
+    def kind_of(n: str) -> Column:
+        return F.col(f"__kind_{n}")
+
+    def raw(n: str) -> Column:
+        return F.col(f"__raw_{n}")
+
+    typed: dict[str, Column] = {}
+    for n in names:
+        if n == "flight_date":
+            ok_text = (kind_of(n) == "STRING") & raw(n).rlike(DATE_TEXT)
+            typed[n] = F.when(ok_text, F.try_to_date(raw(n), "yyyy-MM-dd"))
+        elif n in text_fields:
+            typed[n] = F.when(kind_of(n) == "STRING", raw(n))
+        else:
+            typed[n] = F.when(kind_of(n) == "BIGINT", raw(n))
+    typed_cols = read.select(
+        *[c for c in lines.columns], F.col(obj),
+        *[typed[n].alias(n) for n in names],
+        *[kind_of(n) for n in names], F.col("__keys"),
+    )
     any_missing = F.lit(False)
-    for name in schemas.FLIGHT_COLUMNS:
-        any_missing = any_missing | ~J.is_present(v, name)
     any_bad = F.lit(False)
-    for name in schemas.FLIGHT_COLUMNS:
-        any_bad = any_bad | typed[name].isNull()
-    known = F.array(*[F.lit(n) for n in schemas.FLIGHT_COLUMNS])
-    unknown = F.exists(J.object_keys(v), lambda k: ~F.array_contains(known, k))
-
+    for n in names:
+        any_missing = any_missing | kind_of(n).isNull() | (kind_of(n) == "VOID")
+        any_bad = any_bad | F.col(n).isNull()
     verdict = (
-        F.when(v.isNull(), "malformed")
+        F.when(F.col(obj).isNull(), "malformed")
         .when(any_missing, "missing")
         .when(any_bad, "bad_type")
-        .when(unknown, "unknown_key")
+        .when(F.col("__keys") > len(names), "unknown_key")
         .otherwise("ok")
     )
-    out = staged.select(
-        "*",
-        *[typed[n].alias(n) for n in schemas.FLIGHT_COLUMNS],
-        verdict.alias("verdict"),
-    )
-    return out.drop(obj)
+    return typed_cols.select(*lines.columns, *names, verdict.alias("verdict"))
 
 
 def flight_rows_from_lines(parsed: DataFrame) -> DataFrame:

@@ -43,22 +43,36 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
     decoded = F.when(F.is_valid_utf8(text), text)
     staged = messages.withColumn(obj, J.json_object(decoded))
     v = F.col(obj)
-    sub_cat_kind = J.kind(v, "sub_cat")
-    sub_category = F.when(
-        sub_cat_kind.isNull() | (sub_cat_kind == "VOID"), J.string_field(v, "sub_category")
-    ).otherwise(J.string_field(v, "sub_cat"))
+    keys = ["category", "date_time", "type", "pid", "state", "sub_cat", "sub_category", "ip_address"]
+    read = staged.select(
+        "*",
+        *[J.kind(v, k).alias(f"__kind_{k}") for k in keys],
+        *[
+            F.try_variant_get(v, f"$['{k}']", "bigint" if k == "pid" else "string").alias(f"__raw_{k}")
+            for k in keys
+        ],
+    )
+
+    def text_of(k: str) -> Column:
+        return F.when(F.col(f"__kind_{k}") == "STRING", F.col(f"__raw_{k}"))
+
+    sub_cat_kind = F.col("__kind_sub_cat")
+    pid = F.col("__raw_pid")
     fields = {
-        "category": J.string_field(v, "category"),
-        "date_time": utc_time_from_text(J.string_field(v, "date_time")),
-        "type": J.string_field(v, "type"),
-        "pid": J.integer_field(v, "pid", bits=32),
-        "state": J.string_field(v, "state"),
-        "sub_category": sub_category,
-        "ip_address": J.string_field(v, "ip_address"),
+        "category": text_of("category"),
+        "date_time": utc_time_from_text(text_of("date_time")),
+        "type": text_of("type"),
+        "pid": F.when(
+            (F.col("__kind_pid") == "BIGINT") & pid.between(-(2**31), 2**31 - 1), pid.cast("int")
+        ),
+        "state": text_of("state"),
+        "sub_category": F.when(
+            sub_cat_kind.isNull() | (sub_cat_kind == "VOID"), text_of("sub_category")
+        ).otherwise(text_of("sub_cat")),
+        "ip_address": text_of("ip_address"),
     }
     keep = [c for c in messages.columns if c != payload_col and c not in fields]
-    out = staged.select(*keep, *[fields[c].alias(c) for c in schemas.VISIT_COLUMNS])
-    return out
+    return read.select(*keep, *[fields[c].alias(c) for c in schemas.VISIT_COLUMNS])
 
 
 def is_json_object_payload(payload: Column) -> Column:
