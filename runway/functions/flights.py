@@ -118,7 +118,8 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(F.col("__keys") > len(names), "unknown_key")
         .otherwise("ok")
     )
-    return typed_cols.select(*lines.columns, *names, verdict.alias("verdict"))
+    out = [F.col(c) for c in lines.columns] + [F.col(n) for n in names] + [verdict.alias("verdict")]
+    return J.emit_once(typed_cols, out)
 
 
 def flight_rows_from_lines(parsed: DataFrame) -> DataFrame:

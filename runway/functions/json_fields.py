@@ -13,7 +13,7 @@ so on. An absent key has no kind (SQL NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters JSON treats as white space around a value.
@@ -63,3 +63,14 @@ def is_present(obj: Column, key: str) -> Column:
     """True when ``key`` is present with a non-null value."""
     k = kind(obj, key)
     return k.isNotNull() & (k != "VOID")
+
+
+def emit_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` through a one-row generator.
+
+    The optimizer pushes filters below projections by substituting the
+    projected expressions, which would evaluate a JSON parse again inside
+    the filter. Filters on a generator's output stay above it, so rows
+    emitted this way are parsed exactly once whatever filters follow.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))

@@ -72,7 +72,8 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
         "ip_address": text_of("ip_address"),
     }
     keep = [c for c in messages.columns if c != payload_col and c not in fields]
-    return read.select(*keep, *[fields[c].alias(c) for c in schemas.VISIT_COLUMNS])
+    out = [F.col(c) for c in keep] + [fields[c].alias(c) for c in schemas.VISIT_COLUMNS]
+    return J.emit_once(read, out)
 
 
 def is_json_object_payload(payload: Column) -> Column:
