@@ -13,6 +13,7 @@ partition lets a rerun replace exactly its own rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,11 @@ def _report_order(report: str) -> list | None:
     return None
 
 
+def _attempt_id() -> str:
+    """A new folder name for one attempt's exports (UTC time, then a random suffix)."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
 def _run_date_of(file_name_col: str = "file_name"):
     """The run date of a daily file, from its ``yyyy-MM-dd.json`` name."""
     return F.to_date(F.regexp_extract(F.col(file_name_col), r"^(\d{4}-\d{2}-\d{2})\.json$", 1))
@@ -165,12 +171,13 @@ def flight_report_run(
     """The daily report job for one run date.
 
     Parses that day's file, computes the three reports, exports each as JSON
-    to ``<exports>/<run date>_<report>`` and loads the exported files into the
-    report tables, replacing that run's earlier rows.
+    to ``<exports>/<attempt>/<run date>_<report>`` and loads the exported files
+    into the report tables, replacing that run's earlier rows. Every attempt
+    exports into a new folder, since an export never overwrites one.
     """
     flights = files.daily_rows_from_lines(lines, run_date)
     report_tables = ensure_report_tables(spark, run)
-    exports = run.path("exports")
+    exports = run.path("exports", _attempt_id())
     results = {}
     for report in REPORTS:
         folder = export_report(flights, report, exports, run_date)
@@ -253,7 +260,7 @@ def flight_report_backfill_run(
             flight_report_run(spark, lines, d.isoformat(), run)
         return
     report_tables = ensure_report_tables(spark, run)
-    exports = run.path("exports", f"backfill-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+    exports = run.path("exports", f"backfill-{_attempt_id()}")
     for report in REPORTS:
         folder = export_all_runs(lines, report, exports)
         schema = T.StructType(REPORT_SCHEMAS[report].fields + [T.StructField("run_date", T.DateType())])
