@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.functions import json_fields as J
+from runway.operators.spread import spread_rows
 
 # Distance bands: 500-mile wide, ten of them, band 1 starting at 0.
 BAND_WIDTH = 500
@@ -76,7 +77,7 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     obj = "__flight_obj"
     names = schemas.FLIGHT_COLUMNS
     text_fields = ["flight_date", *schemas.FLIGHT_STRING_COLUMNS]
-    staged = lines.withColumn(obj, J.json_object(F.col(line_col)))
+    staged = spread_rows(lines, ["line_id"]).withColumn(obj, J.json_object(F.col(line_col)))
     v = F.col(obj)
     kinds = [J.kind(v, n).alias(f"__kind_{n}") for n in names]
     raws = [

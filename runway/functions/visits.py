@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.functions import json_fields as J
+from runway.operators.spread import spread_rows
 
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -41,7 +42,7 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
     obj = "__visit_obj"
     text = F.col(payload_col).cast("string")
     decoded = F.when(F.is_valid_utf8(text), text)
-    staged = messages.withColumn(obj, J.json_object(decoded))
+    staged = spread_rows(messages, ["msg_id"]).withColumn(obj, J.json_object(decoded))
     v = F.col(obj)
     keys = ["category", "date_time", "type", "pid", "state", "sub_cat", "sub_category", "ip_address"]
     read = staged.select(

@@ -1,0 +1,23 @@
+"""Spreading few, large input splits over the cluster before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Hash-spread ``df`` over the default parallelism when it has fewer partitions.
+
+    A scan of one file with one row group yields one task, which would run
+    a per-row parse on one core. Inputs that already have at least as many
+    partitions as cores (any large input) are returned unchanged, so the
+    extra shuffle only happens where it is small. Hashing on a unique key
+    keeps the spread deterministic when a task is retried.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    usable = [k for k in (keys or []) if k in df.columns]
+    return df.repartition(target, *usable) if usable else df.repartition(target)

@@ -113,6 +113,15 @@ def flight_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("line_id", "file_name", "verdict")
 
 
+def flight_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine after validating every daily file: failing lines with verdict and text."""
+    run = new_run(spark, "line-quarantine")
+    parsed = line_verdicts(src.flight_lines(spark, tables_dir))
+    table = run.table("flight_line_quarantine")
+    write_quarantine(parsed, table, run.path("quarantine"))
+    return spark.table(table).select("line_id", "file_name", "verdict", "line")
+
+
 # ----------------------------------------------------------- report export
 
 

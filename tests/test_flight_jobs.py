@@ -15,7 +15,7 @@ from runway.plans import table_import as ti
 from runway.sources import files, source_db
 from runway.sources import tables_dir as src
 from runway.workspace import new_run
-from tests import reference_parsers as ref
+from tests import plain_parsers as ref
 
 
 def _day_rows(spark, d, day):

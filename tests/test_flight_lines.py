@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runway.functions.flights import flight_rows_from_lines, parse_flight_lines
 from runway.plans import flight_files as ff
 from runway.sources import tables_dir as src
-from tests import reference_parsers as ref
+from tests import plain_parsers as ref
 
 GOOD = (
     '{"flight_date": "2026-04-29", "airline_code": "AA", "flight_num": 1, "source_airport": "JFK", '
@@ -124,3 +124,14 @@ def test_validation_quarantines_failing_lines(spark, sf001):
     stored = spark.table(run.table("q"))
     assert set(stored.columns) == {"line_id", "verdict", "line", "file_name"}
     assert stored.where("verdict = 'ok'").count() == 0
+
+
+def test_quarantine_query_holds_every_failing_line(spark, sf001):
+    got = {r["line_id"]: (r["verdict"], r["line"]) for r in ff.flight_line_quarantine(spark, sf001).collect()}
+    lines = src.flight_lines(spark, sf001).collect()
+    want = {}
+    for r in lines:
+        verdict = ref.flight_line(r["line"])[1]
+        if verdict != "ok":
+            want[r["line_id"]] = (verdict, r["line"])
+    assert got == want and want

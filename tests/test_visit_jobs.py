@@ -12,7 +12,7 @@ from runway import schemas
 from runway.operators import visits as ops
 from runway.plans import visit_tables as vt
 from runway.sources import tables_dir as src
-from tests import reference_parsers as ref
+from tests import plain_parsers as ref
 
 
 def test_late_visits_match_a_running_maximum(spark, sf001):

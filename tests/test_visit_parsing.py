@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from runway.functions.visits import is_json_object_payload, parse_visit_payload, parse_visit_urls, visit_payload
 from runway.plans import visit_tables as vt
 from runway.sources import tables_dir as src
-from tests import reference_parsers as ref
+from tests import plain_parsers as ref
 
 VISIT_COLS = ["category", "date_time", "type", "pid", "state", "sub_category", "ip_address"]
 
