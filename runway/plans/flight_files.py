@@ -24,7 +24,7 @@ from runway.functions.flights import flight_rows_from_lines, parse_flight_lines
 from runway.operators import flights as ops
 from runway.sources import files, tables
 from runway.sources import tables_dir as src
-from runway.workspace import RunSpace, new_run
+from runway.workspace import RunSpace, cut_lineage, new_run
 
 # The run date the single-day jobs use when none is given.
 DEFAULT_RUN_DATE = "2026-04-29"
@@ -240,24 +240,69 @@ def all_run_reports(lines: DataFrame, report: str) -> DataFrame:
 
 def export_all_runs(lines: DataFrame, report: str, root: str) -> str:
     """Export every run's report as JSON, one folder per run date, in one job."""
+    return export_run_reports(all_run_reports(lines, report), report, root)
+
+
+def export_run_reports(reports: DataFrame, report: str, root: str) -> str:
+    """Write per-run report rows as JSON into ``<root>/<report>/run_date=<date>/``."""
     folder = f"{root.rstrip('/')}/{report}"
-    df = all_run_reports(lines, report)
-    out = df.repartition("run_date")
+    out = reports.repartition("run_date")
     if _report_order(report):
         out = out.sortWithinPartitions("run_date", *_report_order(report))
     out.write.mode("errorifexists").partitionBy("run_date").json(folder)
     return folder
 
 
+# Grouping keys of each report beyond run date and flight date.
+_REPORT_KEYS = {
+    "delay_by_airline": ["airline_code"],
+    "delay_by_route": ["source_airport", "destination_airport"],
+    "delay_by_distance": ["distance_category"],
+}
+_ALL_KEYS = ["run_date", "flight_date", "airline_code", "source_airport", "destination_airport",
+             "distance_category"]
+
+
+def _set_id(report: str) -> int:
+    """``grouping_id()`` of a report's grouping set: one bit per key it leaves out."""
+    used = {"run_date", "flight_date", *_REPORT_KEYS[report]}
+    n = len(_ALL_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in used)
+
+
+def all_reports_of_all_runs(lines: DataFrame) -> DataFrame:
+    """The three reports of every run in one aggregation over grouping sets.
+
+    One parse and one shuffle serve all three reports: each row is expanded
+    once per report and aggregated partially before the exchange. ``report_set``
+    tells the reports apart; a key's own nulls stay distinct from the keys a
+    report does not use.
+    """
+    parsed = parse_flight_lines(lines).where(F.col("verdict") != "malformed")
+    flights = parsed.withColumn("run_date", _run_date_of()).withColumn(
+        "distance_category", ops.distance_category("distance")
+    )
+    sets = [["run_date", "flight_date", *_REPORT_KEYS[r]] for r in REPORTS]
+    measures = [ops.mean2(src_col).alias(name) for name, src_col in ops.DELAY_MEASURES.items()]
+    return flights.groupingSets(sets, *_ALL_KEYS).agg(*measures, F.grouping_id().alias("report_set"))
+
+
+def rows_of_report(all_reports: DataFrame, report: str) -> DataFrame:
+    cols = [f.name for f in REPORT_SCHEMAS[report].fields] + ["run_date"]
+    return all_reports.where(F.col("report_set") == _set_id(report)).select(*cols)
+
+
 def flight_report_backfill_run(
     spark: SparkSession, lines: DataFrame, run: RunSpace, sequential: bool = False
 ) -> None:
     """Run the report job for every daily file, filling the three report tables.
 
     With ``sequential`` the daily job runs once per file in date order. By
-    default all runs are computed together, grouped by run date, exported
-    into one folder per run date and loaded with one partition replace per
-    report: the same rows, without one Spark job per day and report.
+    default all runs and all three reports are computed in one aggregation
+    over grouping sets (keyed by run date), saved once in the shared folder,
+    exported into one folder per run date and loaded with one partition
+    replace per report: the same rows, without one Spark job per day and
+    report and with a single pass over the lines.
     Either way every run's rows are loaded once, and a repeated backfill
     replaces them.
     """
@@ -270,8 +315,9 @@ def flight_report_backfill_run(
         return
     report_tables = ensure_report_tables(spark, run)
     exports = run.path("exports", f"backfill-{_attempt_id()}")
+    combined = cut_lineage(all_reports_of_all_runs(lines))
     for report in REPORTS:
-        folder = export_all_runs(lines, report, exports)
+        folder = export_run_reports(rows_of_report(combined, report), report, exports)
         schema = T.StructType(REPORT_SCHEMAS[report].fields + [T.StructField("run_date", T.DateType())])
         tables.load_json(
             spark, folder, report_tables[report], run.path("tables", report),

@@ -47,19 +47,25 @@ def page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_stream(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1, spread: bool = True
 ) -> DataFrame:
     """The clickstream messages of a tables folder as a streaming DataFrame.
 
     New message files that land in the folder under the same name pattern
-    are picked up by later micro-batches.
+    are picked up by later micro-batches. Landed files are few and large,
+    so with ``spread`` each micro-batch is hash-spread on ``msg_id`` over the
+    shuffle partitions before the per-row parse runs.
     """
-    return (
+    stream = (
         spark.readStream.schema(schemas.MESSAGE_SCHEMA)
         .option("pathGlobFilter", "visit_messages*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(tables_dir)
     )
+    if spread:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        stream = stream.repartition(partitions, "msg_id")
+    return stream
 
 
 def lines_of_file(lines: DataFrame, file_name: str) -> DataFrame:

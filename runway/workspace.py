@@ -51,10 +51,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the shared folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Later actions read the written files instead of recomputing the plan,
+    and a lost executor cannot take the result with it. ``path`` defaults
+    to a new folder under the shared folder.
+    """
+    spark = df.sparkSession
+    target = path or f"{shared_dir(spark)}/runway/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 @dataclass(frozen=True)
