@@ -234,3 +234,37 @@ def load_arrived_files(
     rows = spark.read.schema(schemas.CART_WINDOW_SCHEMA).parquet(location)
     rows.createOrReplaceTempView(table)
     return rows
+
+
+# -------------------------------------------------------------- clickstream
+
+
+def start_clickstream(
+    spark: SparkSession,
+    read_messages,
+    run: RunSpace,
+    archive_trigger: str | None = "60 seconds",
+    window_trigger: str | None = "30 seconds",
+    counts_trigger: str | None = None,
+) -> dict[str, StreamingQuery]:
+    """Start the clickstream jobs on one topic, each with its own checkpoint.
+
+    ``read_messages()`` returns a fresh message stream (Kafka through
+    ``topic.read_topic`` or landed files). Started: the Parquet archive, the
+    complete cart-window result with a ten-row preview of each batch, the
+    closed cart windows as Avro for the window table, and the running cart
+    counts printed each trigger. Returns the queries by name.
+    """
+    windows_path = run.path("cart_windows")
+    windows = ops.cart_windows(parsed_stream(read_messages()), watermark=CART_DELAY)
+    preview_and_store = sinks.both(sinks.print_batch(10), sinks.overwrite_result(windows_path))
+    return {
+        "archive": start_archive(read_messages(), run.path("archive"), run.path("checkpoints", "archive"),
+                                 archive_trigger),
+        "cart_windows": sinks.for_each_batch(windows, preview_and_store, run.path("checkpoints", "cart_windows"),
+                                             "complete", window_trigger),
+        "closed_windows": start_closed_cart_windows(read_messages(), run.path("cart_windows_avro"),
+                                                    run.path("checkpoints", "closed"), window_trigger),
+        "running_counts": start_running_cart_counts(read_messages(), run.path("running_cart_counts"),
+                                                    run.path("checkpoints", "running"), counts_trigger),
+    }

@@ -128,3 +128,20 @@ def test_load_on_arrival_loads_each_file_once(spark, sf001, scratch):
     assert n1 > 0
     assert _bag(again) == _bag(windows.drop("batch_id"))
     assert "batch_id" not in again.columns
+
+
+def test_clickstream_jobs_start_together(spark, sf001):
+    from runway.sources import tables_dir as src
+
+    run = new_run(spark, "test-clickstream")
+    queries = vs.start_clickstream(spark, lambda: src.message_stream(spark, sf001), run,
+                                   sinks.AVAILABLE_NOW, sinks.AVAILABLE_NOW, sinks.AVAILABLE_NOW)
+    for q in queries.values():
+        vs._finish(q)
+    parsed = vt.parsed_messages(spark, sf001)
+    assert spark.read.parquet(run.path("archive")).count() == parsed.count()
+    assert _bag(vs.read_result(spark, run.path("cart_windows"), schemas.CART_WINDOW_SCHEMA)) == _bag(
+        ops.cart_windows(parsed))
+    assert vs.read_window_files(spark, run.path("cart_windows_avro")).count() > 0
+    assert _bag(vs.read_result(spark, run.path("running_cart_counts"), vs.RUNNING_COUNT_SCHEMA)) == _bag(
+        ops.running_cart_counts(parsed))
