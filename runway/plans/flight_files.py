@@ -246,7 +246,7 @@ def export_all_runs(lines: DataFrame, report: str, root: str) -> str:
 def export_run_reports(reports: DataFrame, report: str, root: str) -> str:
     """Write per-run report rows as JSON into ``<root>/<report>/run_date=<date>/``."""
     folder = f"{root.rstrip('/')}/{report}"
-    out = reports.repartition("run_date")
+    out = tables.clustered_for_write(reports, ["run_date"])
     if _report_order(report):
         out = out.sortWithinPartitions("run_date", *_report_order(report))
     out.write.mode("errorifexists").partitionBy("run_date").json(folder)

@@ -186,9 +186,8 @@ FROM c GROUP BY window_start_time, category, "type", state
 
 def partition_by_event_date(visits: DataFrame, folder: str) -> str:
     """Rewrite visits partitioned by UTC event date; null times go to the null partition."""
-    ops.with_event_date(visits).repartition("event_date").write.mode("errorifexists").partitionBy(
-        "event_date"
-    ).parquet(folder)
+    dated = tables.clustered_for_write(ops.with_event_date(visits), ["event_date"])
+    dated.write.mode("errorifexists").partitionBy("event_date").parquet(folder)
     return folder
 
 

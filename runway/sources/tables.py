@@ -88,13 +88,30 @@ def _aligned(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Partition columns of a catalog table, in order."""
+    name = table.replace("`", "")
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    for. The rebalance hint lets adaptive execution cluster rows by
+    partition values while still splitting a skewed partition over several
+    tasks and merging small ones, so a hot date cannot end up in one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, table: str, mode: str = "append") -> None:
     """Write ``df`` into an existing table by column name, in one of ``LOAD_MODES``."""
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
     spark = df.sparkSession
     target = spark.table(table).schema
-    aligned = _aligned(df, target)
+    aligned = clustered_for_write(_aligned(df, target), partition_columns(spark, table))
     if mode == "append":
         aligned.write.insertInto(table, overwrite=False)
     elif mode == "overwrite":
