@@ -13,6 +13,7 @@ step with the files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -105,13 +106,20 @@ def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_table(df: DataFrame, table: str, mode: str = "append") -> None:
-    """Write ``df`` into an existing table by column name, in one of ``LOAD_MODES``."""
+def write_table(
+    df: DataFrame, table: str, mode: str = "append", observation: Observation | None = None
+) -> None:
+    """Write ``df`` into an existing table by column name, in one of ``LOAD_MODES``.
+
+    With ``observation``, the rows written are counted on the write itself.
+    """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
     spark = df.sparkSession
     target = spark.table(table).schema
     aligned = clustered_for_write(_aligned(df, target), partition_columns(spark, table))
+    if observation is not None:
+        aligned = aligned.observe(observation, F.count(F.lit(1)).alias("rows"))
     if mode == "append":
         aligned.write.insertInto(table, overwrite=False)
     elif mode == "overwrite":
@@ -134,9 +142,8 @@ def load(df: DataFrame, table: str, mode: str = "append") -> LoadResult:
     Rows written are counted on the write itself (one pass); the size is the
     row count of the destination table.
     """
-    obs = Observation(f"load_{abs(hash(table))}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_table(observed, table, mode)
+    obs = Observation(f"load_{uuid.uuid4().hex}")
+    write_table(df, table, mode, observation=obs)
     written = int(obs.get["rows"])
     df.sparkSession.catalog.refreshTable(table.replace("`", ""))
     return LoadResult(written, table_row_count(df.sparkSession, table))
