@@ -52,10 +52,6 @@ def distance_category(distance: Column | str) -> Column:
     return F.when(d.between(0, top) & lower_ok, band)
 
 
-# Verdicts of a flight line, in the order they are tested.
-VERDICTS = ["malformed", "missing", "bad_type", "unknown_key", "ok"]
-
-
 def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse newline-delimited flight JSON text into the twelve typed fields.
 

@@ -16,10 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The characters JSON treats as white space around a value.
-JSON_WHITESPACE = " \t\r\n"
-
-
 def json_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
@@ -44,25 +40,10 @@ def object_keys(obj: Column) -> Column:
     return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
 
 
-def string_field(obj: Column, key: str) -> Column:
-    """The value under ``key`` when it is a JSON string, else NULL."""
-    return F.when(kind(obj, key) == "STRING", F.variant_get(obj, f"$['{key}']", "string"))
 
 
-def integer_field(obj: Column, key: str, bits: int = 64) -> Column:
-    """The value under ``key`` when it is a JSON integer that fits ``bits``."""
-    value = F.variant_get(obj, f"$['{key}']", "bigint")
-    is_int = kind(obj, key) == "BIGINT"
-    if bits == 64:
-        return F.when(is_int, value)
-    low, high = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
-    return F.when(is_int & value.between(low, high), value.cast("int"))
 
 
-def is_present(obj: Column, key: str) -> Column:
-    """True when ``key`` is present with a non-null value."""
-    k = kind(obj, key)
-    return k.isNotNull() & (k != "VOID")
 
 
 def emit_once(df: DataFrame, columns: list[Column]) -> DataFrame:

@@ -12,10 +12,6 @@ from runway.operators.spread import spread_rows
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Payload keys of a visit, in the order producers write them.
-PAYLOAD_KEYS = ["date_time", "state", "ip_address", "category", "sub_cat", "type", "pid"]
-
-
 def utc_time_from_text(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the session zone."""
     zoned = F.concat(text, F.lit("Z"))

@@ -56,9 +56,6 @@ def struct_from_fields(fields: list[dict[str, str]]) -> T.StructType:
 FLIGHT_SCHEMA = struct_from_fields(FLIGHT_FIELDS)
 FLIGHT_COLUMNS = [f["name"] for f in FLIGHT_FIELDS]
 FLIGHT_STRING_COLUMNS = ["airline_code", "source_airport", "destination_airport"]
-FLIGHT_INTEGER_COLUMNS = [
-    f["name"] for f in FLIGHT_FIELDS if f["type"] == "INTEGER"
-]
 
 # Column order of the operational flights table (id first).
 FLIGHT_TABLE_COLUMNS = ["id"] + [c for c in FLIGHT_COLUMNS if c != "id"]
@@ -88,15 +85,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# One line of a daily flight file.
-FLIGHT_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
 # A cart window as the window table stores it.
 CART_WINDOW_SCHEMA = T.StructType(
     [

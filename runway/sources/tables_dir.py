@@ -67,7 +67,3 @@ def message_stream(
         stream = stream.repartition(partitions, "msg_id")
     return stream
 
-
-def lines_of_file(lines: DataFrame, file_name: str) -> DataFrame:
-    """Lines of one daily file (the filter reaches the Parquet scan)."""
-    return lines.where(F.col("file_name") == file_name)

@@ -43,12 +43,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` writes to the shared folder."""
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{folder}/rdd-checkpoints")
-    return folder
 
 
 def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:

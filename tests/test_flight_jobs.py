@@ -168,3 +168,25 @@ def test_text_lines_quote_nothing_and_spell_nulls(spark, scratch):
     df = spark.createDataFrame([(1, "a b ", None), (-2, 'x,"y"', 3)], "id bigint, code string, n bigint")
     files.write_delimited(df, f"{scratch}/t")
     assert sorted(r[0] for r in spark.read.text(f"{scratch}/t").collect()) == ['-2,x,"y",3', "1,a b ,null"]
+
+
+def test_daily_json_file_read_with_declared_schema(spark, sf001, scratch):
+    lines = src.flight_lines(spark, sf001).where(F.col("file_name") == "2026-04-29.json")
+    texts = [r["line"] for r in lines.orderBy("line_id").collect()]
+    with open(f"{scratch}/2026-04-29.json", "w") as fh:
+        fh.write("\n".join(texts) + "\n")
+    got = files.read_daily_json(spark, scratch, "2026-04-29")
+    assert got.columns == schemas.FLIGHT_COLUMNS
+    want = [ref.flight_line(t) for t in texts]
+    assert sorted((r["id"], r["distance"]) for r in got.collect()) == sorted(
+        (t["id"], t["distance"]) for t, v in want if v != "malformed")
+
+
+def test_wildcard_read_and_view(spark, scratch):
+    from runway.sources.tables import register_view
+
+    spark.createDataFrame([(1, "a")], "n int, s string").write.json(f"{scratch}/2026-01-01_r")
+    spark.createDataFrame([(2, "b")], "n int, s string").write.json(f"{scratch}/2026-01-02_r")
+    df = files.read_files(spark, f"{scratch}/*_r", "json", glob="*.json")
+    register_view(df, "wildcard_rows")
+    assert sorted(r[0] for r in spark.sql("SELECT n FROM wildcard_rows").collect()) == [1, 2]
