@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.functions.visits import utc_date
+from runway.workspace import cut_lineage
 
 CART_WINDOW = "30 seconds"
 CART_KEYS = ["category", "type", "state"]
@@ -105,8 +106,12 @@ def late_cart_visits(visits: DataFrame, delay_seconds: int = 120, order_col: str
     order column (equal-sized, contiguous slices), each slice's maximum is
     computed, the few slice maxima are turned into prefix maxima, and each
     slice then only scans its own rows. No step puts all rows in one task.
+    The two narrow columns needed are written once to the shared folder, so
+    the input is parsed once although two branches read it.
     """
-    carts = cart_events(visits).where(F.col("date_time").isNotNull()).select(order_col, "date_time")
+    carts = cut_lineage(
+        cart_events(visits).where(F.col("date_time").isNotNull()).select(order_col, "date_time")
+    )
     n = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     sliced = carts.repartitionByRange(n, order_col).withColumn("slice", F.spark_partition_id())
     slice_max = sliced.groupBy("slice").agg(F.max("date_time").alias("slice_max"))
