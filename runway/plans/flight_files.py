@@ -434,3 +434,118 @@ def flight_backfill_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict_backfill(
         src.flight_lines(spark, tables_dir), run.table("flights"), run.path("tables", "flights")
     )
+
+
+# ------------------------------------------------------------ SQL statements
+# The same results stated in plain SQL over a ``flight_lines`` view, for tests.
+
+
+def _parsed_lines_sql() -> str:
+    text = {"flight_date", *schemas.FLIGHT_STRING_COLUMNS}
+    kinds, typed = [], []
+    for n in schemas.FLIGHT_COLUMNS:
+        kinds.append(f"CASE WHEN is_obj THEN json_type(j, '$.{n}') END AS k_{n}")
+        kinds.append(f"CASE WHEN is_obj THEN j->>'$.{n}' END AS v_{n}")
+        if n == "flight_date":
+            typed.append(
+                f"CASE WHEN k_{n} = 'VARCHAR' AND regexp_full_match(v_{n}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST(v_{n} AS DATE) END AS {n}"
+            )
+        elif n in text:
+            typed.append(f"CASE WHEN k_{n} = 'VARCHAR' THEN v_{n} END AS {n}")
+        else:
+            typed.append(f"CASE WHEN k_{n} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(v_{n} AS BIGINT) END AS {n}")
+    missing = " OR ".join(f"k_{n} IS NULL OR k_{n} = 'NULL'" for n in schemas.FLIGHT_COLUMNS)
+    bad = " OR ".join(f"{n} IS NULL" for n in schemas.FLIGHT_COLUMNS)
+    return f"""
+parsed_lines AS (
+  SELECT *, CASE WHEN NOT is_obj THEN 'malformed' WHEN {missing} THEN 'missing'
+                 WHEN {bad} THEN 'bad_type' WHEN len(json_keys(j)) > {len(schemas.FLIGHT_COLUMNS)} THEN 'unknown_key'
+                 ELSE 'ok' END AS verdict
+  FROM (
+    SELECT line_id, file_name, line, j, is_obj, {', '.join(typed)}, {', '.join('k_' + n for n in schemas.FLIGHT_COLUMNS)}
+    FROM (
+      SELECT *, {', '.join(kinds)}
+      FROM (
+        SELECT *, COALESCE(json_valid(j) AND CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT'
+                  AND len(json_keys(j)) = len(list_distinct(json_keys(j))) END, FALSE) AS is_obj
+        FROM (SELECT line_id, file_name, line, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS j FROM flight_lines)
+      )
+    )
+  )
+)"""
+
+
+PARSED_LINES_CTE = _parsed_lines_sql()
+_FLIGHT_COLS = ", ".join(schemas.FLIGHT_COLUMNS)
+_RUN_DATE = "CAST(regexp_extract(file_name, '^([0-9]{4}-[0-9]{2}-[0-9]{2})[.]json$', 1) AS DATE)"
+
+
+def _mean2(x: str) -> str:
+    return (
+        f"CASE WHEN count({x}) > 0 THEN CAST(sign(sum({x})) * "
+        f"((200 * abs(sum({x})) + count({x})) // (2 * count({x}))) AS DOUBLE) / 100 END"
+    )
+
+
+_MEASURES_SQL = f"{_mean2('arrival_delay')} AS avg_arrival_delay, {_mean2('departure_delay')} AS avg_departure_delay"
+_BAND_SQL = (
+    "CASE WHEN distance BETWEEN 0 AND 5000 AND (distance <= 500 OR distance >= "
+    "(CAST(ceil(distance / 500) AS INTEGER) - 1) * 500 + 1) "
+    "THEN CAST(greatest(1, ceil(distance / 500)) AS INTEGER) END"
+)
+
+DAILY_JSON_SCAN_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT {_FLIGHT_COLS} FROM parsed_lines
+WHERE file_name = '{DEFAULT_RUN_DATE}.json' AND verdict <> 'malformed'"""
+
+FLIGHT_LINE_VALIDATION_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT line_id, file_name, verdict FROM parsed_lines"""
+
+FLIGHT_LINE_QUARANTINE_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT line_id, file_name, verdict, line FROM parsed_lines WHERE verdict <> 'ok'"""
+
+FLIGHT_FILES_INGEST_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT {_FLIGHT_COLS}, file_name FROM parsed_lines WHERE verdict = 'ok'"""
+
+REPORT_JSON_EXPORT_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT flight_date, airline_code, {_MEASURES_SQL}
+FROM parsed_lines WHERE file_name = '{DEFAULT_RUN_DATE}.json' AND verdict <> 'malformed'
+GROUP BY flight_date, airline_code"""
+
+FLIGHT_BACKFILL_STRICT_SQL = f"""WITH {PARSED_LINES_CTE},
+per_file AS (
+  SELECT file_name, CAST(COUNT(*) AS BIGINT) AS n, SUM(CASE WHEN verdict <> 'ok' THEN 1 ELSE 0 END) AS failing
+  FROM parsed_lines GROUP BY file_name
+), first_bad AS (SELECT min(file_name) AS f FROM per_file WHERE failing > 0)
+SELECT file_name,
+       CASE WHEN f IS NULL OR file_name < f THEN 'loaded' WHEN file_name = f THEN 'rejected' ELSE 'skipped' END AS status,
+       CAST(CASE WHEN f IS NULL OR file_name < f THEN n ELSE 0 END AS BIGINT) AS rows_loaded
+FROM per_file, first_bad"""
+
+_RUN_REPORT_GROUPS = f"""
+flights AS (SELECT *, {_RUN_DATE} AS run_date, {_BAND_SQL} AS distance_category
+            FROM parsed_lines WHERE verdict <> 'malformed'),
+reports AS (
+  SELECT run_date, 'delay_by_airline' AS report, flight_date FROM flights
+    GROUP BY run_date, flight_date, airline_code
+  UNION ALL
+  SELECT run_date, 'delay_by_route', flight_date FROM flights
+    GROUP BY run_date, flight_date, source_airport, destination_airport
+  UNION ALL
+  SELECT run_date, 'delay_by_distance', flight_date FROM flights
+    GROUP BY run_date, flight_date, distance_category
+)"""
+
+FLIGHT_REPORT_DAY_SQL = f"""WITH {PARSED_LINES_CTE}, {_RUN_REPORT_GROUPS}
+SELECT report, flight_date, CAST(COUNT(*) AS BIGINT) AS groups FROM reports
+WHERE run_date = DATE '{DEFAULT_RUN_DATE}' GROUP BY report, flight_date"""
+
+FLIGHT_REPORT_BACKFILL_SQL = f"""WITH {PARSED_LINES_CTE}, {_RUN_REPORT_GROUPS}
+SELECT run_date, report, flight_date, CAST(COUNT(*) AS BIGINT) AS groups FROM reports
+GROUP BY run_date, report, flight_date"""
+
+REPORT_TABLE_LOAD_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT flight_date, source_airport, destination_airport, {_MEASURES_SQL}
+FROM (SELECT *, {_RUN_DATE} AS run_date FROM parsed_lines WHERE verdict <> 'malformed')
+GROUP BY run_date, flight_date, source_airport, destination_airport"""

@@ -265,3 +265,62 @@ def browse_summary_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BROWSE_SUMMARY_LOAD_SQL = DAILY_BROWSE_COUNTS_SQL
+
+
+# ---------------------------------------------------- parsed-message SQL
+# The payload parse stated in plain SQL over a ``visit_messages`` view, for tests.
+
+
+def _parsed_messages_sql() -> str:
+    keys = ["category", "date_time", "type", "pid", "state", "sub_cat", "sub_category", "ip_address"]
+    reads = ", ".join(
+        f"CASE WHEN is_obj THEN json_type(s, '$.{k}') END AS k_{k}, CASE WHEN is_obj THEN s->>'$.{k}' END AS v_{k}"
+        for k in keys
+    )
+
+    def text(k: str) -> str:
+        return f"CASE WHEN k_{k} = 'VARCHAR' THEN v_{k} END"
+
+    return f"""
+parsed_messages AS (
+  SELECT msg_id, msg_partition, msg_offset, broker_time, payload,
+         {text('category')} AS category,
+         CASE WHEN k_date_time = 'VARCHAR'
+                   AND regexp_full_match(v_date_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN timezone('UTC', TRY_STRPTIME(v_date_time, '%Y-%m-%d %H:%M:%S')) END AS date_time,
+         {text('type')} AS "type",
+         CASE WHEN k_pid IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(v_pid AS INTEGER) END AS pid,
+         {text('state')} AS state,
+         CASE WHEN k_sub_cat IS NULL OR k_sub_cat = 'NULL' THEN {text('sub_category')} ELSE {text('sub_cat')} END
+           AS sub_category,
+         {text('ip_address')} AS ip_address,
+         is_obj
+  FROM (
+    SELECT *, {reads}
+    FROM (
+      SELECT *, COALESCE(s IS NOT NULL AND json_valid(s) AND CASE WHEN json_valid(s) THEN json_type(s) = 'OBJECT'
+                AND len(json_keys(s)) = len(list_distinct(json_keys(s))) END, FALSE) AS is_obj
+      FROM (SELECT *, try(decode(payload)) AS s FROM visit_messages)
+    )
+  )
+)"""
+
+
+PARSED_MESSAGES_CTE = _parsed_messages_sql()
+_MESSAGE_VISIT_SQL = 'msg_id, category, date_time, "type", pid, state, sub_category, ip_address'
+
+VISIT_PAYLOAD_PARSE_SQL = f"WITH {PARSED_MESSAGES_CTE}\nSELECT {_MESSAGE_VISIT_SQL} FROM parsed_messages"
+
+MALFORMED_VISIT_MESSAGES_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT msg_id, msg_partition, msg_offset, broker_time, payload FROM parsed_messages WHERE NOT is_obj"""
+
+CART_EVENTS_SQL = f"WITH {PARSED_MESSAGES_CTE}\nSELECT {_MESSAGE_VISIT_SQL} FROM parsed_messages WHERE pid IS NOT NULL"
+
+LATE_VISIT_EVENTS_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+carts AS (
+  SELECT msg_id, date_time,
+         max(date_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 2 MINUTE AS watermark_time
+  FROM parsed_messages WHERE pid IS NOT NULL AND date_time IS NOT NULL
+)
+SELECT msg_id, date_time, watermark_time FROM carts WHERE date_time < watermark_time"""

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runway import schemas
 from runway.functions.visits import parse_visit_payload
 from runway.operators import visits as ops
+from runway.plans.visit_tables import PARSED_MESSAGES_CTE
 from runway.sources import tables_dir as src
 from runway.sources.files import AVRO
 from runway.streaming import sinks
@@ -268,3 +269,28 @@ def start_clickstream(
         "running_counts": start_running_cart_counts(read_messages(), run.path("running_cart_counts"),
                                                     run.path("checkpoints", "running"), counts_trigger),
     }
+
+
+# ------------------------------------------------------------ SQL statements
+# Final results of the stream jobs stated in plain SQL over ``visit_messages``.
+
+_PARSED = PARSED_MESSAGES_CTE
+
+CART_WINDOWS_SQL = f"""WITH {_PARSED},
+c AS (SELECT to_timestamp(floor(epoch(date_time) / 30) * 30) AS window_start_time, *
+      FROM parsed_messages WHERE pid IS NOT NULL AND date_time IS NOT NULL)
+SELECT window_start_time, window_start_time + INTERVAL 30 SECOND AS window_end_time,
+       category, "type", state, list_sort(list(pid)) AS pids_incart, CAST(COUNT(pid) AS BIGINT) AS product_count
+FROM c GROUP BY window_start_time, category, "type", state"""
+
+RUNNING_CART_COUNTS_SQL = f"""WITH {_PARSED}
+SELECT category, "type", state, CAST(COUNT(*) AS BIGINT) AS count
+FROM parsed_messages WHERE pid IS NOT NULL GROUP BY category, "type", state"""
+
+DAILY_BROWSE_COUNTS_STREAM_SQL = f"""WITH {_PARSED}
+SELECT CAST(timezone('UTC', date_time) AS DATE) AS event_date, "type", state, category,
+       CAST(COUNT(*) AS BIGINT) AS visit_count
+FROM parsed_messages WHERE pid IS NULL GROUP BY ALL"""
+
+VISIT_STREAM_ARCHIVE_SQL = f"""WITH {_PARSED}
+SELECT category, date_time, "type", pid, state, sub_category, ip_address FROM parsed_messages"""

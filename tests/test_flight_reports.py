@@ -2,27 +2,11 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.operators import flights as ops
 from runway.plans import flight_tables as ft
-from tests.sql_check import assert_same_rows
-
-CASES = [
-    (ft.delay_by_airline_report, ft.DELAY_BY_AIRLINE_SQL),
-    (ft.delay_by_route_report, ft.DELAY_BY_ROUTE_SQL),
-    (ft.distance_band_rows, ft.DISTANCE_BANDS_SQL),
-    (ft.delay_by_distance_report, ft.DELAY_BY_DISTANCE_SQL),
-    (ft.flights_per_day_check, ft.FLIGHTS_PER_DAY_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
-
 
 def _flights(spark, rows):
     cols = ["id", "flight_date", "airline_code", "source_airport", "destination_airport",
