@@ -31,21 +31,25 @@ def visit_url_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_visit_urls(hits).select("hit_id", "category", "sub_category", "type", "pid")
 
 
-VISIT_URL_PARSE_SQL = """
+def _url_parts_sql(extra: str = "") -> str:
+    """Request paths split into parts, in SQL; ``extra`` carries more columns along."""
+    return f"""
 WITH p AS (
-  SELECT hit_id, list_filter(string_split(uri, '/'), lambda x: x <> '') AS g FROM page_hits
+  SELECT hit_id{extra}, list_filter(string_split(uri, '/'), lambda x: x <> '') AS g FROM page_hits
 ), q AS (
-  SELECT hit_id, g,
-         CASE WHEN len(g) = 4 AND position('pid=' IN g[4]) > 0
-              THEN substr(g[4], position('pid=' IN g[4]) + 4) END AS tail
+  SELECT *, CASE WHEN len(g) = 4 AND position('pid=' IN g[4]) > 0
+                 THEN substr(g[4], position('pid=' IN g[4]) + 4) END AS tail
   FROM p
 )
-SELECT hit_id, g[1] AS category, g[2] AS sub_category, g[3] AS "type",
+SELECT hit_id{extra}, g[1] AS category, g[2] AS sub_category, g[3] AS "type",
        CASE WHEN regexp_full_match(tail, '[+-]?[0-9]+') THEN TRY_CAST(tail AS INTEGER) END AS pid
 FROM q
 """
 
 
+VISIT_URL_PARSE_SQL = _url_parts_sql()
+
+
 def hits_as_visits(hits: DataFrame) -> DataFrame:
     """Requests as visits: the path parsed, the request time as event time."""
     parsed = parse_visit_urls(hits)
@@ -324,3 +328,13 @@ carts AS (
   FROM parsed_messages WHERE pid IS NOT NULL AND date_time IS NOT NULL
 )
 SELECT msg_id, date_time, watermark_time FROM carts WHERE date_time < watermark_time"""
+
+_PAYLOAD_SQL = """json_object('date_time', strftime(timezone('UTC', hit_time), '%Y-%m-%d %H:%M:%S'), 'state', state,
+                   'ip_address', ip_address, 'category', category, 'sub_cat', sub_category, 'type', "type",
+                   'pid', pid)"""
+
+VISIT_EVENT_ENCODE_SQL = f"""WITH u AS ({_url_parts_sql(", hit_time, state, ip_address")})
+SELECT hit_id, CAST({_PAYLOAD_SQL} AS VARCHAR) AS payload FROM u"""
+
+VISIT_EVENT_PUBLISH_SQL = f"""WITH e AS ({VISIT_EVENT_ENCODE_SQL})
+SELECT encode(payload) AS value FROM e"""

@@ -31,6 +31,8 @@ CASES = [
     (ff.flight_report_backfill, ff.FLIGHT_REPORT_BACKFILL_SQL),
     (ff.report_table_load, ff.REPORT_TABLE_LOAD_SQL),
     (vt.visit_url_parse, vt.VISIT_URL_PARSE_SQL),
+    (vt.visit_event_encode, vt.VISIT_EVENT_ENCODE_SQL),
+    (vt.visit_event_publish, vt.VISIT_EVENT_PUBLISH_SQL),
     (vt.visit_payload_parse, vt.VISIT_PAYLOAD_PARSE_SQL),
     (vt.malformed_visit_messages, vt.MALFORMED_VISIT_MESSAGES_SQL),
     (vt.cart_events, vt.CART_EVENTS_SQL),
