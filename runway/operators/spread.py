@@ -16,8 +16,13 @@ def spread_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if current >= target:
         return df
     usable = [k for k in (keys or []) if k in df.columns]
     return df.repartition(target, *usable) if usable else df.repartition(target)

@@ -26,23 +26,29 @@ def shared_dir(spark: SparkSession) -> str:
     setting and the context's checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getConf().get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = spark.conf.get("spark.master", None) or (context.master if context is not None else "")
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a folder all executors share"
         )
     folder = tempfile.mkdtemp(prefix="runway-")
     spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that have none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
