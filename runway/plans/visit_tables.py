@@ -222,8 +222,10 @@ def table_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = run.table("visits")
     tables.create_table(spark, table, schemas.VISIT_SCHEMA, run.path("tables", "visits"))
     archive = src.visit_archive(spark, tables_dir)
-    results = [tables.load(archive, table, mode="append") for _ in range(2)]
-    rows = [(i + 1, r.rows_loaded, r.table_rows) for i, r in enumerate(results)]
+    rows = []
+    for load_no in (1, 2):
+        result = tables.load(archive, table, mode="append")
+        rows.append((load_no, result.rows_loaded, result.table_rows))
     return spark.createDataFrame(rows, "load_no int, rows_loaded bigint, table_rows bigint")
 
 

@@ -14,7 +14,6 @@ step with the files.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -130,10 +129,27 @@ def write_table(
             aligned.write.insertInto(table, overwrite=True)
 
 
-@dataclass(frozen=True)
 class LoadResult:
-    rows_loaded: int
-    table_rows: int
+    """Rows one load wrote, and the destination table's row count right after it.
+
+    The table count runs when first read, so pipelines that do not report
+    it skip the extra scan.
+    """
+
+    def __init__(self, rows_loaded: int, spark: SparkSession, table: str) -> None:
+        self.rows_loaded = rows_loaded
+        self._spark = spark
+        self._table = table
+        self._table_rows: int | None = None
+
+    @property
+    def table_rows(self) -> int:
+        if self._table_rows is None:
+            self._table_rows = table_row_count(self._spark, self._table)
+        return self._table_rows
+
+    def __repr__(self) -> str:
+        return f"LoadResult(rows_loaded={self.rows_loaded}, table={self._table})"
 
 
 def load(df: DataFrame, table: str, mode: str = "append") -> LoadResult:
@@ -146,7 +162,7 @@ def load(df: DataFrame, table: str, mode: str = "append") -> LoadResult:
     write_table(df, table, mode, observation=obs)
     written = int(obs.get["rows"])
     df.sparkSession.catalog.refreshTable(table.replace("`", ""))
-    return LoadResult(written, table_row_count(df.sparkSession, table))
+    return LoadResult(written, df.sparkSession, table)
 
 
 def table_row_count(spark: SparkSession, table: str) -> int:
