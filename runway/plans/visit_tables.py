@@ -7,6 +7,7 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from runway.workspace import new_run
 
 MESSAGE_VISIT_COLUMNS = ["msg_id", *schemas.VISIT_COLUMNS]
 
+log = logging.getLogger(__name__)
+
 # ------------------------------------------------------------- web requests
 
 
@@ -253,10 +256,13 @@ def browse_summary_run(
     counts = ops.daily_browse_counts(archive)
     run_id = str(int(time.time() * 1000))
     snapshot = files.write_snapshot(counts, snapshot_root, run_id)
-    return tables.load_parquet(
+    result = tables.load_parquet(
         spark, snapshot, table, location, schemas.DAILY_BROWSE_SCHEMA,
         mode="replace_partitions", partition_by=["event_date"],
     )
+    log.info("loaded %d rows from %s; %s holds %d rows", result.rows_loaded, snapshot, table,
+             result.table_rows)
+    return result
 
 
 def browse_summary_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ as an argument for continuous runs.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ from runway.workspace import RunSpace, new_run
 
 CART_DELAY = "2 minutes"
 
+log = logging.getLogger(__name__)
+
 
 def parsed_stream(messages: DataFrame) -> DataFrame:
     """Messages with their payload parsed into the seven visit columns."""
@@ -234,6 +238,7 @@ def load_arrived_files(
                                   trigger=sinks.AVAILABLE_NOW))
     rows = spark.read.schema(schemas.CART_WINDOW_SCHEMA).parquet(location)
     rows.createOrReplaceTempView(table)
+    log.info("%s holds %d rows after loading %s", table, rows.count(), folder)
     return rows
 
 
