@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runway import schemas
-from runway.functions.flights import flight_rows_from_lines, parse_flight_lines
+from runway.functions.flights import parse_flight_lines
 from runway.operators import flights as ops
 from runway.sources import files, tables
 from runway.sources import tables_dir as src

@@ -7,7 +7,6 @@ A tables folder holds one ``<name>.parquet`` per table: ``flight_rows``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runway import schemas
 
