@@ -73,11 +73,11 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     obj = "__flight_obj"
     names = schemas.FLIGHT_COLUMNS
     text_fields = ["flight_date", *schemas.FLIGHT_STRING_COLUMNS]
-    staged = spread_rows(lines, ["line_id"]).withColumn(obj, J.json_object(F.col(line_col)))
+    staged = J.with_json_object(spread_rows(lines, ["line_id"]), F.col(line_col), obj)
     v = F.col(obj)
     kinds = [J.kind(v, n).alias(f"__kind_{n}") for n in names]
     raws = [
-        F.try_variant_get(v, f"$['{n}']", "string" if n in text_fields else "bigint").alias(f"__raw_{n}")
+        J.typed_field(v, n, "string" if n in text_fields else "bigint").alias(f"__raw_{n}")
         for n in names
     ]
     key_count = F.size(J.object_keys(v)).alias("__keys")

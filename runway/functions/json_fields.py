@@ -25,9 +25,29 @@ def json_object(text: Column) -> Column:
     return F.when(single & is_object, first)
 
 
+def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name``, a handle on ``text`` when it is exactly one JSON object.
+
+    The handle is the one-element array the text was parsed into (NULL when
+    the text is not one JSON object); read it with ``field``, ``kind`` and
+    ``object_keys``, whose paths start at the element. Parsing happens once
+    per row, the object is not copied out, and a text that parsed as one
+    value is an object exactly when its first non-blank character is ``{``.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    opens_object = text.rlike(r"^[ \t\r\n]*\{")
+    staged = df.withColumn(name, F.when(opens_object, wrapped))
+    handle = F.col(name)
+    single = F.variant_get(handle, "$[1]", "variant").isNull()
+    return staged.withColumn(name, F.when(single, handle))
+
+
+ROOT = "$[0]"
+
+
 def field(obj: Column, key: str) -> Column:
-    """The value under ``key`` as a variant; NULL when the key is absent."""
-    return F.variant_get(obj, f"$['{key}']", "variant")
+    """The value under ``key`` of a handle from ``with_json_object``; NULL when absent."""
+    return F.variant_get(obj, f"{ROOT}['{key}']", "variant")
 
 
 def kind(obj: Column, key: str) -> Column:
@@ -36,8 +56,13 @@ def kind(obj: Column, key: str) -> Column:
 
 
 def object_keys(obj: Column) -> Column:
-    """All keys of a JSON object variant, as ``array<string>``."""
-    return F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>"))
+    """All keys of the object behind a handle from ``with_json_object``."""
+    return F.map_keys(F.try_variant_get(obj, ROOT, "map<string,variant>"))
+
+
+def typed_field(obj: Column, key: str, kind_name: str) -> Column:
+    """The value under ``key`` cast to ``kind_name``; NULL when absent or not castable."""
+    return F.try_variant_get(obj, f"{ROOT}['{key}']", kind_name)
 
 
 

@@ -38,14 +38,14 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
     obj = "__visit_obj"
     text = F.col(payload_col).cast("string")
     decoded = F.when(F.is_valid_utf8(text), text)
-    staged = spread_rows(messages, ["msg_id"]).withColumn(obj, J.json_object(decoded))
+    staged = J.with_json_object(spread_rows(messages, ["msg_id"]), decoded, obj)
     v = F.col(obj)
     keys = ["category", "date_time", "type", "pid", "state", "sub_cat", "sub_category", "ip_address"]
     read = staged.select(
         "*",
         *[J.kind(v, k).alias(f"__kind_{k}") for k in keys],
         *[
-            F.try_variant_get(v, f"$['{k}']", "bigint" if k == "pid" else "string").alias(f"__raw_{k}")
+            J.typed_field(v, k, "bigint" if k == "pid" else "string").alias(f"__raw_{k}")
             for k in keys
         ],
     )
