@@ -16,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def json_object(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON object, else NULL."""
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON object; NULL text is not."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    is_object = F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
-    return F.when(single & is_object, first)
+    opens_object = text.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(opens_object & wrapped.isNotNull() & single, F.lit(False))
 
 
 def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:

@@ -76,7 +76,7 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
 def is_json_object_payload(payload: Column) -> Column:
     """True when a payload is valid UTF-8 holding exactly one JSON object."""
     text = payload.cast("string")
-    return F.coalesce(F.is_valid_utf8(text) & J.json_object(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & J.is_json_object(text), F.lit(False))
 
 
 def parse_visit_urls(df: DataFrame, uri_col: str = "uri") -> DataFrame:
