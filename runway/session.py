@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session zone (event times are UTC
 # instants), adaptive execution (coalesces small shuffles and splits skewed
-# partitions at run time) and no web UI.
+# partitions at run time) and no web UI. A smaller floor for coalesced
+# partitions keeps small report writes spread over several tasks; large
+# shuffles are far above it either way.
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
