@@ -179,17 +179,21 @@ def flight_report_run(
 ) -> dict[str, tables.LoadResult]:
     """The daily report job for one run date.
 
-    Parses that day's file, computes the three reports, exports each as JSON
-    to ``<exports>/<attempt>/<run date>_<report>`` and loads the exported files
-    into the report tables, replacing that run's earlier rows. Every attempt
-    exports into a new folder, since an export never overwrites one.
+    Parses that day's file once, computes the three reports in one
+    grouping-sets aggregation (saved once in the run folder), exports each
+    as JSON to ``<exports>/<attempt>/<run date>_<report>`` and loads the
+    exported files into the report tables, replacing that run's earlier
+    rows. Every attempt exports into a new folder, since an export never
+    overwrites one.
     """
-    flights = files.daily_rows_from_lines(lines, run_date)
+    day = lines.where(F.col("file_name") == files.daily_file_name(run_date))
+    combined = cut_lineage(all_reports_of_all_runs(day))
     report_tables = ensure_report_tables(spark, run)
     exports = run.path("exports", _attempt_id())
     results = {}
     for report in REPORTS:
-        folder = export_report(flights, report, exports, run_date)
+        rows = rows_of_report(combined, report).drop("run_date")
+        folder = files.write_report(rows, exports, run_date, report, order_by=_report_order(report))
         results[report] = tables.load_json(
             spark, folder, report_tables[report], run.path("tables", report),
             partition_by=["flight_date", "run_date"], schema=REPORT_SCHEMAS[report],
