@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object; NULL text is not."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
