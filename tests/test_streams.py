@@ -60,6 +60,7 @@ def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch):
     _land(incoming, "messages-001", [r.asDict() for r in rows[half // 2:half]])
     run = new_run(spark, "test-restart")
     archive, result, counts = run.path("archive"), run.path("windows"), run.path("counts")
+    daily = run.path("daily")
 
     def run_all():
         stream = read_message_folder(spark, incoming, max_files_per_trigger=1)
@@ -68,6 +69,8 @@ def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch):
         vs._finish(vs.start_cart_windows(stream, result, run.path("cp-windows"), sinks.AVAILABLE_NOW))
         stream = read_message_folder(spark, incoming, max_files_per_trigger=1)
         vs._finish(vs.start_running_cart_counts(stream, counts, run.path("cp-counts"), sinks.AVAILABLE_NOW))
+        stream = read_message_folder(spark, incoming, max_files_per_trigger=1)
+        vs._finish(vs.start_daily_browse_counts(stream, daily, run.path("cp-daily"), sinks.AVAILABLE_NOW))
 
     run_all()
     run_all()
@@ -77,6 +80,7 @@ def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch):
     assert _bag(spark.read.schema(schemas.VISIT_SCHEMA).parquet(archive)) == _bag(batch.drop("msg_id"))
     assert _bag(vs.read_result(spark, result, schemas.CART_WINDOW_SCHEMA)) == _bag(ops.cart_windows(batch))
     assert _bag(vs.read_result(spark, counts, vs.RUNNING_COUNT_SCHEMA)) == _bag(ops.running_cart_counts(batch))
+    assert _bag(vs.read_result(spark, daily, schemas.DAILY_BROWSE_SCHEMA)) == _bag(ops.daily_browse_counts(batch))
 
 
 def _late_data_folder(scratch):
