@@ -60,6 +60,14 @@ def visit_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.VISIT_SCHEMA).parquet(archive)
 
 
+def start_batch_preview(
+    messages: DataFrame, checkpoint: str, trigger: str | None = "60 seconds", rows: int = 10
+) -> StreamingQuery:
+    """Print ``rows`` parsed messages of each micro-batch, values whole (any rows, not a top-k)."""
+    visits = parsed_stream(messages)
+    return sinks.for_each_batch(visits, sinks.print_batch(rows), checkpoint, "append", trigger)
+
+
 # ------------------------------------------------------------ cart windows
 
 

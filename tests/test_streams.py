@@ -149,3 +149,14 @@ def test_clickstream_jobs_start_together(spark, sf001):
     assert vs.read_window_files(spark, run.path("cart_windows_avro")).count() > 0
     assert _bag(vs.read_result(spark, run.path("running_cart_counts"), vs.RUNNING_COUNT_SCHEMA)) == _bag(
         ops.running_cart_counts(parsed))
+
+
+def test_batch_preview_prints_whole_rows(spark, sf001, capsys):
+    from runway.sources import tables_dir as src
+
+    run = new_run(spark, "test-preview")
+    query = vs.start_batch_preview(src.message_stream(spark, sf001), run.path("cp"), sinks.AVAILABLE_NOW)
+    vs._finish(query)
+    out = capsys.readouterr().out
+    assert "Batch: 0" in out and "only showing top 10 rows" in out
+    assert "..." not in out.split("Batch: 0")[1].splitlines()[3]
