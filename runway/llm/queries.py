@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import pseudonyms, quality_model, quality_rules, sharding, source_mix
+from runway.llm import packing, pseudonyms, quality_model, quality_rules, sharding, source_mix, token_index
 from runway.sources.tables_dir import read_table
 
 PSEUDONYM_KEY = b"replace this key before sharing data"
@@ -46,3 +48,19 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard among 16 and its place there."""
     return sharding.assign_shards(read_table(spark, tables_dir, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1,024 ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), keep_ids=False).drop("ids")
+
+
+def indexed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the token index files, read back from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return token_index.read_token_files(token_index.write_token_files(docs, _tokenizer("word_bpe_49k.json")))
