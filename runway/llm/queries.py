@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.llm import packing, pseudonyms, quality_model, quality_rules, sharding, source_mix, token_index
+from runway.llm import (
+    packing, pseudonyms, quality_model, quality_rules, sharding, shingle_join, source_mix, token_index, vector_search,
+)
 from runway.sources.tables_dir import read_table
 
 PSEUDONYM_KEY = b"replace this key before sharing data"
@@ -64,3 +66,14 @@ def indexed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in the token index files, read back from them."""
     docs = read_table(spark, tables_dir, "documents")
     return token_index.read_token_files(token_index.write_token_files(docs, _tokenizer("word_bpe_49k.json")))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of near copies."""
+    return shingle_join.join_similar(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = vector_search.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
