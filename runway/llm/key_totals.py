@@ -24,7 +24,11 @@ from runway.workspace import shared_dir
 
 BLOCK_BYTES = 12 << 20
 REQUESTS = "_block long, _part int, keys binary, amounts binary"
-ANSWERS = "_block long, _part int, totals binary"
+ANSWERS = "_block long, _part int, totals binary, spread array<long>"
+
+# Per key range, ``spread`` holds how many keys have a total of 1, 2, ... up to
+# this, then how many have any total at all, then the sum of all totals.
+SPREAD_TO = 6
 
 # Key bytes sent besides the range number: with it they tell 2^53 keys apart
 # in the smallest setting, and more as ranges are added.
@@ -67,17 +71,37 @@ def range_bits(docs: DataFrame) -> int:
     return max(5, (_partitions(docs) - 1).bit_length())
 
 
-def request(block: int, keys: np.ndarray, amounts: np.ndarray, bits: int) -> pa.Table:
-    """Rows that ask for the totals of a block's keys (distinct and ascending) and add its own amounts."""
+def low_bytes(keys: np.ndarray) -> np.ndarray:
+    """The part of each key that its range number does not tell."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+
+
+def from_low_bytes(parts: list[bytes]) -> np.ndarray:
+    """Keys within one range, as numbers."""
+    low = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, KEY_BYTES)
+    wide = np.zeros((len(low), 8), np.uint8)
+    wide[:, :KEY_BYTES] = low
+    return wide.view("<u8").ravel()
+
+
+def range_edges(keys: np.ndarray, bits: int) -> tuple[np.ndarray, list[int]]:
+    """The ranges that ascending keys fall into, and where each begins (and the last ends)."""
     ranges = (keys >> np.uint64(64 - bits)).astype(np.int32)
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    low = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-    small = amounts.astype("<u4")
-    edges = [*starts.tolist(), len(keys)]
+    return ranges[starts], [*starts.tolist(), len(keys)]
+
+
+def request(block: int, keys: np.ndarray, amounts: np.ndarray, bits: int, family: int = 0) -> pa.Table:
+    """Rows that ask for the totals of a block's keys (distinct and ascending) and add its own amounts.
+
+    Keys of different families are totalled apart.
+    """
+    ranges, edges = range_edges(keys, bits)
+    low, small = low_bytes(keys), amounts.astype("<u4")
     return pa.table(
         {
-            "_block": pa.array([block] * len(starts), pa.int64()),
-            "_part": pa.array(ranges[starts], pa.int32()),
+            "_block": pa.array([block] * len(ranges), pa.int64()),
+            "_part": pa.array(ranges + (family << bits), pa.int32()),
             "keys": pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
             "amounts": pa.array([small[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
         }
@@ -86,10 +110,7 @@ def request(block: int, keys: np.ndarray, amounts: np.ndarray, bits: int) -> pa.
 
 def _add_up(rows: pa.Table) -> pa.Table:
     keys, amounts = rows["keys"].to_pylist(), rows["amounts"].to_pylist()
-    low = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES)
-    wide = np.zeros((len(low), 8), np.uint8)
-    wide[:, :KEY_BYTES] = low
-    values = wide.view("<u8").ravel()
+    values = from_low_bytes(keys)
     order = np.argsort(values, kind="stable")
     first = np.flatnonzero(np.concatenate([[True], values[order][1:] != values[order][:-1]]))
     sums = np.add.reduceat(np.frombuffer(b"".join(amounts), "<u4")[order].astype(np.int64), first)
@@ -100,7 +121,15 @@ def _add_up(rows: pa.Table) -> pa.Table:
     packed = totals.astype("<i4" if sums.max() < 1 << 31 else "<i8")
     edges = np.cumsum([0, *(len(k) // KEY_BYTES for k in keys)])
     answers = [packed[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-    return pa.table({"_block": rows["_block"], "_part": rows["_part"], "totals": pa.array(answers, pa.binary())})
+    spread = [*np.bincount(sums[sums <= SPREAD_TO], minlength=SPREAD_TO + 1)[1:], np.count_nonzero(sums), sums.sum()]
+    return pa.table(
+        {
+            "_block": rows["_block"],
+            "_part": rows["_part"],
+            "totals": pa.array(answers, pa.binary()),
+            "spread": pa.array([spread] + [None] * (len(answers) - 1), pa.list_(pa.int64())),
+        }
+    )
 
 
 def totals_of(requests: DataFrame) -> DataFrame:
@@ -108,12 +137,17 @@ def totals_of(requests: DataFrame) -> DataFrame:
     return requests.groupBy("_part").applyInArrow(_add_up, ANSWERS)
 
 
-def read_totals(answers: pa.Table, keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Totals of a block's keys (as given to ``request``), and for which keys the block is the one of its kind."""
-    sizes = np.bincount((keys >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+def read_totals(answers: pa.Table, keys: np.ndarray, bits: int, family: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Totals of a block's keys (as given to ``request``), and for which keys the block stands for all blocks.
+
+    Exactly one of the blocks that ask for a key with a total stands for it.
+    """
+    ranges, edges = range_edges(keys, bits)
+    sizes = dict(zip((ranges + (family << bits)).tolist(), np.diff(edges).tolist()))
     totals = [np.zeros(0, np.int64)]
-    for row in answers.sort_by("_part").select(["_part", "totals"]).to_pylist():
-        wide = len(row["totals"]) > 4 * sizes[row["_part"]]
-        totals.append(np.frombuffer(row["totals"], "<i8" if wide else "<i4").astype(np.int64))
+    for row in answers.select(["_part", "totals"]).sort_by("_part").to_pylist():
+        size = sizes.get(row["_part"])
+        if size and row["totals"] is not None:
+            totals.append(np.frombuffer(row["totals"], f"<i{len(row['totals']) // size}").astype(np.int64))
     joined = np.concatenate(totals)
     return np.abs(joined), joined < 0

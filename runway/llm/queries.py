@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm import (
-    packing, pseudonyms, quality_model, quality_rules, sharding, shingle_join, source_mix, token_index, vector_search,
+    ngram_model, packing, pseudonyms, quality_model, quality_rules, sharding, shingle_join, source_mix, token_index,
+    vector_search,
 )
 from runway.sources.tables_dir import read_table
 
@@ -77,3 +78,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = vector_search.whole_vectors(read_table(spark, tables_dir, "embeddings"))
     return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    return ngram_model.score_texts(read_table(spark, tables_dir, "documents"), held_out=_fold(7) == 2)

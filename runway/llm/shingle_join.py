@@ -207,3 +207,13 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
     return rows.join(components, (rows.set_id == components.set_id) & (rows.n_shingles > 0), "left").select(
         "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the smallest doc_id stays.
+
+    Columns are unchanged. Documents without words all stay; of rows that
+    repeat an id, one stays.
+    """
+    copies = join_similar(docs, width, percent).where("component_id != doc_id").select("doc_id")
+    return docs.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
