@@ -212,8 +212,9 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
 def keep_one_of_each(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """The rows of ``docs`` without near copies: of each component the smallest doc_id stays.
 
-    Columns are unchanged. Documents without words all stay; of rows that
-    repeat an id, one stays.
+    Columns are unchanged. Documents without words and documents without an id
+    all stay; of rows that repeat both id and text, one stays.
     """
     copies = join_similar(docs, width, percent).where("component_id != doc_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
+    return rows.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
