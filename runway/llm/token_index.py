@@ -9,7 +9,6 @@ a place, how often an id occurs in a range, and where it occurs.
 from __future__ import annotations
 
 import struct
-import zlib
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -40,7 +39,8 @@ class WaveletMatrix:
         for digit in reversed(range(digits)):
             bits = (order >> digit) & 1 == 1
             planes.append(np.packbits(bits, bitorder="little"))
-            order = np.concatenate([order[~bits], order[bits]])
+            # Taking listed places is much faster than taking masked ones.
+            order = np.concatenate([order.take(np.flatnonzero(~bits)), order.take(np.flatnonzero(bits))])
         return cls(len(ids), planes)
 
     def _bits(self, level: int) -> np.ndarray:
@@ -48,15 +48,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint16 if self.digits <= 16 else np.uint32)
         for level in reversed(range(self.digits)):
             bits = self._bits(level)
-            zeros = self.size - int(np.count_nonzero(bits))
+            ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
             above = np.empty_like(values)
-            above[~bits] = values[:zeros]
-            above[bits] = values[zeros:] | np.uint32(1 << (self.digits - 1 - level))
+            above[zeros] = values[: len(zeros)]
+            above[ones] = values[len(zeros) :] | values.dtype.type(1 << (self.digits - 1 - level))
             values = above
-        return values
+        return values.astype(np.uint32)
 
     @property
     def counts(self) -> list[np.ndarray]:
@@ -127,7 +127,7 @@ class WaveletMatrix:
         """The file: magic, size and digits, then each compressed plane behind its length."""
         parts = [MAGIC, struct.pack("<QB", self.size, self.digits)]
         for plane in self.planes:
-            packed = zlib.compress(plane.tobytes(), 1)
+            packed = pa.compress(plane, codec="zstd", asbytes=True)
             parts += [struct.pack("<Q", len(packed)), packed]
         return b"".join(parts)
 
@@ -139,7 +139,8 @@ class WaveletMatrix:
         planes, at = [], 13
         for _ in range(digits):
             (length,) = struct.unpack_from("<Q", data, at)
-            planes.append(np.frombuffer(zlib.decompress(data[at + 8 : at + 8 + length]), np.uint8))
+            plane = pa.decompress(data[at + 8 : at + 8 + length], -(-size // 8), codec="zstd", asbytes=True)
+            planes.append(np.frombuffer(plane, np.uint8))
             at += 8 + length
         return cls(size, planes)
 
