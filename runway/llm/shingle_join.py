@@ -129,16 +129,27 @@ def set_components(sets: DataFrame, percent: int, leader_turns: int = 3) -> Data
     own = F.col("size") - F.size("common")
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     index = cut_lineage(
-        sets.select("set_id", "size", own.alias("_own"), F.posexplode(F.slice("common", 1, F.greatest(prefix - own, F.lit(0)).cast("int"))))
-        .select("set_id", "size", (F.col("_own") + F.col("pos")).alias("place"), F.col("col").alias("shingle"))
+        sets.select("set_id", "size", own.alias("own"), F.posexplode(F.slice("common", 1, F.greatest(prefix - own, F.lit(0)).cast("int"))))
+        .select("set_id", "size", "own", (F.col("own") + F.col("pos")).alias("place"), F.col("col").alias("shingle"))
     )
 
     def open_lists(labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-        """Index entries with labels, and the lists that still hold several labels with two leaders each."""
+        """Index entries with labels, and the lists that still hold several labels with two leaders each.
+
+        At first the set with the fewest shingles of its own leads: the text
+        that a group was copied from, if it is there. Later, sets drawn at
+        random from two components lead.
+        """
         entries = index.join(labels, "set_id")
-        leader = F.struct("label", F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size", "place")
-        lists = entries.groupBy("shingle").agg(F.min(leader).alias("low"), F.max(leader).alias("high"))
-        return entries, lists.where("low.label != high.label")
+        if turn == 0:
+            low = high = F.min(F.struct("own", "set_id", "size", "place", "label"))
+        else:
+            drawn = F.struct("label", F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size", "place")
+            low, high = F.min(drawn), F.max(drawn)
+        lists = entries.groupBy("shingle").agg(
+            low.alias("low"), high.alias("high"), F.min("label").alias("_least"), F.max("label").alias("_most")
+        )
+        return entries, lists.where("_least != _most").drop("_least", "_most")
 
     for turn in range(leader_turns):
         entries, lists = open_lists(labels, turn)
@@ -146,6 +157,7 @@ def set_components(sets: DataFrame, percent: int, leader_turns: int = 3) -> Data
         pairs = (
             entries.join(lists, "shingle")
             .withColumn("lead", leader)
+            .where(F.col("label") != F.col("lead.label"))
             .where(_may_link(lambda c: F.col(c), lambda c: F.col(f"lead.{c}"), percent))
             .select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b"))
             .distinct()
@@ -199,9 +211,10 @@ def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFram
         )
     )
     labels = set_components(sets.where(F.size("common") > 0), percent)
-    named = sets.select("set_id", "first_doc").join(labels, "set_id", "left")
-    smallest = named.where("label is not null").groupBy("label").agg(F.min("first_doc").alias("_smallest"))
-    components = named.join(smallest, "label", "left").select(
+    named = sets.select("set_id", "first_doc").join(labels, "set_id")
+    smallest = named.groupBy("label").agg(F.min("first_doc").alias("_smallest"))
+    linked = named.join(smallest, "label").select("set_id", "_smallest")
+    components = sets.join(linked, "set_id", "left").select(
         "set_id", F.coalesce("_smallest", "first_doc").alias("_component")
     )
     return rows.join(components, (rows.set_id == components.set_id) & (rows.n_shingles > 0), "left").select(
