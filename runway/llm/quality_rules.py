@@ -138,7 +138,7 @@ def group_limits(counted: DataFrame, reach: float = 4.0, min_rows: int = 100) ->
         columns = []
         for name, slack in MEASURES.items():
             low, middle, high = (
-                F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5, 0.75)
+                F.when(F.col("_rows") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.5, 0.75)
             )
             width = F.greatest(reach * (high - low), F.lit(slack))
             columns.append(F.struct((middle - width).alias("low"), (middle + width).alias("high")).alias(name))
