@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from runway.llm.words import split_words
 
-CACHED_PIECES = 700_000
+CACHED_PIECES = 300_000
 
 # A space after another separator or control character may share a piece with
 # it, so such texts are encoded whole.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from runway.workspace import shared_dir
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 REQUESTS = "_block long, _part int, keys binary, amounts binary"
 ANSWERS = "_block long, _part int, totals binary, spread array<long>"
 

@@ -248,7 +248,6 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     other columns and all rows, repeated ones too, are kept as they are.
     """
 
-    @F.arrow_udf("text string, replaced long")
     def replace(texts: pa.Array) -> pa.Array:
         permuter = Permuter(key)
         changed, counts = [], []
@@ -261,7 +260,9 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
             [pa.array(changed, pa.string()), pa.array(counts, pa.int64())], ["text", "replaced"]
         )
 
+    # Non-deterministic to the optimizer, which then never copies the call.
+    replaced = F.arrow_udf(replace, "text string, replaced long").asNondeterministic()
     others = [F.col(f"`{c}`") for c in docs.columns]
-    changed = docs.select(*others, replace(F.col("text")).alias("_changed"))
+    changed = docs.select(*others, replaced(F.col("text")).alias("_changed"))
     columns = [F.col("_changed.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return changed.select(*columns, F.col("_changed.replaced").alias("_replaced"))

@@ -93,8 +93,12 @@ def _count_batch(texts: pa.Array) -> pa.Array:
 
 
 def text_counts(text: Column) -> Column:
-    """The counts of a text column as one struct."""
-    return F.arrow_udf(_count_batch, ", ".join(f"{c} long" for c in COUNTS))(text)
+    """The counts of a text column as one struct.
+
+    Declared non-deterministic so that the optimizer never copies the call
+    into each expression that reads one of the counts.
+    """
+    return F.arrow_udf(_count_batch, ", ".join(f"{c} long" for c in COUNTS)).asNondeterministic()(text)
 
 
 def _measures(counts: str) -> dict[str, Column]:
