@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.functions import json_fields as J
-from runway.operators.spread import spread_rows
 
 # Distance bands: 500-mile wide, ten of them, band 1 starting at 0.
 BAND_WIDTH = 500
@@ -52,6 +51,37 @@ def distance_category(distance: Column | str) -> Column:
     return F.when(d.between(0, top) & lower_ok, band)
 
 
+TEXT_FIELDS = {"flight_date", *schemas.FLIGHT_STRING_COLUMNS}
+
+
+def _typed_value(name: str) -> Column:
+    """A field's value if its kind is right, from the kind and raw columns of ``_read_fields``."""
+    raw, kind = F.col(f"__raw_{name}"), F.col(f"__kind_{name}")
+    if name == "flight_date":
+        return F.when((kind == "STRING") & raw.rlike(DATE_TEXT), F.try_to_date(raw, "yyyy-MM-dd"))
+    return F.when(kind == ("STRING" if name in TEXT_FIELDS else "BIGINT"), raw)
+
+
+def _read_fields(lines: DataFrame, line_col: str, names: list[str], *more: Column) -> DataFrame:
+    """Parse each line once; add kind and raw value of the named fields."""
+    staged = J.with_json_object(lines, F.col(line_col), "__flight_obj")
+    v = F.col("__flight_obj")
+    kinds = [J.kind(v, n).alias(f"__kind_{n}") for n in names]
+    raws = [J.typed_field(v, n, "string" if n in TEXT_FIELDS else "bigint").alias(f"__raw_{n}") for n in names]
+    return staged.select("*", *kinds, *raws, *more)
+
+
+def parse_flight_fields(lines: DataFrame, fields: list[str], line_col: str = "line") -> DataFrame:
+    """The named flight fields of every line that is a JSON object, and the other columns of ``lines``.
+
+    Values are those of ``parse_flight_lines``, but only the named fields are
+    read from the text, and no verdict is reached.
+    """
+    read = _read_fields(lines, line_col, fields).where(F.col("__flight_obj").isNotNull())
+    others = [F.col(c) for c in lines.columns if c != line_col]
+    return J.emit_once(read, others + [_typed_value(n).alias(n) for n in fields])
+
+
 def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse newline-delimited flight JSON text into the twelve typed fields.
 
@@ -70,55 +100,23 @@ def parse_flight_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     then read once in a second projection and combined in a third, which
     keeps every generated expression small.
     """
-    obj = "__flight_obj"
     names = schemas.FLIGHT_COLUMNS
-    text_fields = ["flight_date", *schemas.FLIGHT_STRING_COLUMNS]
-    staged = J.with_json_object(spread_rows(lines, ["line_id"]), F.col(line_col), obj)
-    v = F.col(obj)
-    kinds = [J.kind(v, n).alias(f"__kind_{n}") for n in names]
-    raws = [
-        J.typed_field(v, n, "string" if n in text_fields else "bigint").alias(f"__raw_{n}")
-        for n in names
-    ]
-    key_count = F.size(J.object_keys(v)).alias("__keys")
-    read = staged.select("*", *kinds, *raws, key_count)
-
-    def kind_of(n: str) -> Column:
-        return F.col(f"__kind_{n}")
-
-    def raw(n: str) -> Column:
-        return F.col(f"__raw_{n}")
-
-    typed: dict[str, Column] = {}
-    for n in names:
-        if n == "flight_date":
-            ok_text = (kind_of(n) == "STRING") & raw(n).rlike(DATE_TEXT)
-            typed[n] = F.when(ok_text, F.try_to_date(raw(n), "yyyy-MM-dd"))
-        elif n in text_fields:
-            typed[n] = F.when(kind_of(n) == "STRING", raw(n))
-        else:
-            typed[n] = F.when(kind_of(n) == "BIGINT", raw(n))
-    typed_cols = read.select(
-        *[c for c in lines.columns], F.col(obj),
-        *[typed[n].alias(n) for n in names],
-        *[kind_of(n) for n in names], F.col("__keys"),
+    obj = F.col("__flight_obj")
+    read = _read_fields(lines, line_col, names, F.size(J.object_keys(obj)).alias("__keys"))
+    typed = read.select(
+        *lines.columns, "__flight_obj", "__keys",
+        *[_typed_value(n).alias(n) for n in names], *[f"__kind_{n}" for n in names],
     )
-    any_missing = F.lit(False)
-    any_bad = F.lit(False)
+    any_missing = any_bad = F.lit(False)
     for n in names:
-        any_missing = any_missing | kind_of(n).isNull() | (kind_of(n) == "VOID")
+        kind = F.col(f"__kind_{n}")
+        any_missing = any_missing | kind.isNull() | (kind == "VOID")
         any_bad = any_bad | F.col(n).isNull()
     verdict = (
-        F.when(F.col(obj).isNull(), "malformed")
+        F.when(obj.isNull(), "malformed")
         .when(any_missing, "missing")
         .when(any_bad, "bad_type")
         .when(F.col("__keys") > len(names), "unknown_key")
         .otherwise("ok")
     )
-    out = [F.col(c) for c in lines.columns] + [F.col(n) for n in names] + [verdict.alias("verdict")]
-    return J.emit_once(typed_cols, out)
-
-
-def flight_rows_from_lines(parsed: DataFrame) -> DataFrame:
-    """Typed flight rows of parsed lines: every JSON object line gives a row."""
-    return parsed.where(F.col("verdict") != "malformed").select(*schemas.FLIGHT_COLUMNS)
+    return J.emit_once(typed, [*map(F.col, lines.columns), *map(F.col, names), verdict.alias("verdict")])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.functions import json_fields as J
-from runway.operators.spread import spread_rows
 
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -23,7 +22,13 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
+# Payload keys that each visit column is read from.
+PAYLOAD_KEYS = {c: [c] for c in schemas.VISIT_COLUMNS} | {"sub_category": ["sub_cat", "sub_category"]}
+
+
+def parse_visit_payload(
+    messages: DataFrame, payload_col: str = "payload", columns: list[str] = schemas.VISIT_COLUMNS
+) -> DataFrame:
     """Decode and parse each message payload into the seven visit columns.
 
     The payload is UTF-8 JSON. When it is not valid UTF-8 or not exactly one
@@ -33,14 +38,15 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
     ``sub_category`` when ``sub_cat`` is absent or null; ``pid`` is a JSON
     integer within 32 bits; ``date_time`` is ``yyyy-MM-dd HH:mm:ss`` text in
     UTC. A missing key, a JSON null or a value of another form makes only
-    that field NULL. Other columns of ``messages`` are kept.
+    that field NULL. Other columns of ``messages`` are kept. Only the keys of
+    the wanted visit ``columns`` are read.
     """
     obj = "__visit_obj"
     text = F.col(payload_col).cast("string")
     decoded = F.when(F.is_valid_utf8(text), text)
-    staged = J.with_json_object(spread_rows(messages, ["msg_id"]), decoded, obj)
+    staged = J.with_json_object(messages, decoded, obj)
     v = F.col(obj)
-    keys = ["category", "date_time", "type", "pid", "state", "sub_cat", "sub_category", "ip_address"]
+    keys = [k for c in columns for k in PAYLOAD_KEYS[c]]
     read = staged.select(
         "*",
         *[J.kind(v, k).alias(f"__kind_{k}") for k in keys],
@@ -69,7 +75,7 @@ def parse_visit_payload(messages: DataFrame, payload_col: str = "payload") -> Da
         "ip_address": text_of("ip_address"),
     }
     keep = [c for c in messages.columns if c != payload_col and c not in fields]
-    out = [F.col(c) for c in keep] + [fields[c].alias(c) for c in schemas.VISIT_COLUMNS]
+    out = [F.col(c) for c in keep] + [fields[c].alias(c) for c in columns]
     return J.emit_once(read, out)
 
 
@@ -94,7 +100,7 @@ def parse_visit_urls(df: DataFrame, uri_col: str = "uri") -> DataFrame:
     tail = F.when(
         F.locate("pid=", fourth) > 0, F.substring(fourth, F.locate("pid=", fourth) + 4, 1 << 30)
     )
-    pid = F.when((F.size(parts) == 4) & tail.rlike(r"^[+-]?[0-9]+$"), tail.try_cast("int"))
+    pid = F.when((F.size(parts) == 4) & tail.rlike(r"^[+-]?[0-9]+\z"), tail.try_cast("int"))
     return df.withColumns(
         {
             "category": F.get(parts, 0),

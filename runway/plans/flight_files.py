@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runway import schemas
-from runway.functions.flights import parse_flight_lines
+from runway.functions.flights import parse_flight_fields, parse_flight_lines
 from runway.operators import flights as ops
 from runway.sources import files, tables
 from runway.sources import tables_dir as src
@@ -35,6 +35,11 @@ REPORTS = {
     "delay_by_distance": ops.delay_by_distance,
 }
 
+# The flight fields that the reports read.
+REPORT_FIELDS = [
+    "flight_date", "airline_code", "source_airport", "destination_airport", "distance", "arrival_delay", "departure_delay",
+]
+
 _MEASURES = [
     T.StructField("avg_arrival_delay", T.DoubleType()),
     T.StructField("avg_departure_delay", T.DoubleType()),
@@ -92,23 +97,35 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
     return parse_flight_lines(lines)
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """line_id, file_name and verdict of every line, with the text of failing ones, written once."""
+    bad_text = F.when(F.col("verdict") != "ok", F.col("line")).alias("line")
+    return cut_lineage(line_verdicts(lines).select("line_id", "file_name", "verdict", bad_text))
+
+
+def file_names(rows: DataFrame) -> list[str]:
+    """The daily files that rows come from, one name per day."""
+    return [r[0] for r in rows.select("file_name").distinct().collect()]
+
+
 def write_quarantine(parsed: DataFrame, table: str, location: str) -> tables.LoadResult:
     """Keep the lines that are not ``ok``, with verdict and text, in a quarantine table.
 
     The table is partitioned by file name; writing a file's lines again
-    replaces its earlier quarantine rows.
+    replaces its earlier quarantine rows, also when no line fails any more.
+    ``parsed`` is read more than once, so it should be a written result.
     """
     spark = parsed.sparkSession
     bad = parsed.where(F.col("verdict") != "ok").select("line_id", "verdict", "line", "file_name")
     if not tables.table_exists(spark, table):
         tables.create_table(spark, table, bad.schema, location, partition_by=["file_name"])
-    return tables.load(bad, table, mode="replace_partitions")
+    return tables.replace_units(bad, table, "file_name", file_names(parsed))
 
 
 def flight_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every line of the daily files; failing lines go to a quarantine table."""
     run = new_run(spark, "line-validation")
-    parsed = line_verdicts(src.flight_lines(spark, tables_dir))
+    parsed = judged_lines(src.flight_lines(spark, tables_dir))
     write_quarantine(parsed, run.table("flight_line_quarantine"), run.path("quarantine"))
     return parsed.select("line_id", "file_name", "verdict")
 
@@ -116,7 +133,7 @@ def flight_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine after validating every daily file: failing lines with verdict and text."""
     run = new_run(spark, "line-quarantine")
-    parsed = line_verdicts(src.flight_lines(spark, tables_dir))
+    parsed = judged_lines(src.flight_lines(spark, tables_dir))
     table = run.table("flight_line_quarantine")
     write_quarantine(parsed, table, run.path("quarantine"))
     return spark.table(table).select("line_id", "file_name", "verdict", "line")
@@ -197,8 +214,7 @@ def flight_report_run(
         results[report] = tables.load_json(
             spark, folder, report_tables[report], run.path("tables", report),
             partition_by=["flight_date", "run_date"], schema=REPORT_SCHEMAS[report],
-            mode="replace_partitions",
-            extra_columns={"run_date": F.lit(run_date).cast("date")},
+            extra_columns={"run_date": F.lit(run_date).cast("date")}, unit="run_date", unit_values=[run_date],
         )
     return results
 
@@ -233,7 +249,7 @@ def all_run_reports(lines: DataFrame, report: str) -> DataFrame:
     Grouping by run date as well gives every run's report in a single
     aggregation: each run sees only its own file's lines.
     """
-    parsed = parse_flight_lines(lines).where(F.col("verdict") != "malformed")
+    parsed = parse_flight_fields(lines.select("file_name", "line"), REPORT_FIELDS)
     flights = parsed.withColumn("run_date", _run_date_of())
     keys = [f.name for f in REPORT_SCHEMAS[report].fields if not f.name.startswith("avg_")]
     if report == "delay_by_distance":
@@ -282,7 +298,7 @@ def all_reports_of_all_runs(lines: DataFrame) -> DataFrame:
     tells the reports apart; a key's own nulls stay distinct from the keys a
     report does not use.
     """
-    parsed = parse_flight_lines(lines).where(F.col("verdict") != "malformed")
+    parsed = parse_flight_fields(lines.select("file_name", "line"), REPORT_FIELDS)
     flights = parsed.withColumn("run_date", _run_date_of()).withColumn(
         "distance_category", ops.distance_category("distance")
     )
@@ -320,12 +336,13 @@ def flight_report_backfill_run(
     report_tables = ensure_report_tables(spark, run)
     exports = run.path("exports", f"backfill-{_attempt_id()}")
     combined = cut_lineage(all_reports_of_all_runs(lines))
+    run_dates = [name.removesuffix(".json") for name in file_names(lines)]
     for report in REPORTS:
         folder = export_run_reports(rows_of_report(combined, report), report, exports)
         schema = T.StructType(REPORT_SCHEMAS[report].fields + [T.StructField("run_date", T.DateType())])
         tables.load_json(
             spark, folder, report_tables[report], run.path("tables", report),
-            partition_by=["flight_date", "run_date"], schema=schema, mode="replace_partitions",
+            partition_by=["flight_date", "run_date"], schema=schema, unit="run_date", unit_values=run_dates,
         )
 
 
@@ -351,10 +368,11 @@ def load_route_reports(spark: SparkSession, export_root: str, run: RunSpace) ->
     run_of_file = F.to_date(
         F.regexp_extract(F.col("_metadata.file_path"), r"run_date=(\d{4}-\d{2}-\d{2})", 1)
     )
+    exported = spark.read.format("binaryFile").load(pattern).select(run_of_file.cast("string")).distinct()
     return tables.load_json(
         spark, pattern, table, run.path("tables", "route_delay_reports"),
-        partition_by=["flight_date", "run_date"], mode="replace_partitions",
-        extra_columns={"run_date": run_of_file},
+        partition_by=["flight_date", "run_date"], extra_columns={"run_date": run_of_file},
+        unit="run_date", unit_values=[r[0] for r in exported.collect()],
     )
 
 
@@ -378,14 +396,14 @@ def ingest_flight_files(lines: DataFrame, run: RunSpace) -> tuple[tables.LoadRes
     ingesting a file again replaces exactly that file's rows.
     """
     spark = lines.sparkSession
-    parsed = line_verdicts(lines)
+    parsed = cut_lineage(line_verdicts(lines).withColumn("line", F.when(F.col("verdict") != "ok", F.col("line"))))
     quarantined = write_quarantine(parsed, run.table("flight_line_quarantine"), run.path("quarantine"))
     good = parsed.where(F.col("verdict") == "ok").select(*schemas.FLIGHT_COLUMNS, "file_name")
     table = run.table("flights")
     if not tables.table_exists(spark, table):
         tables.create_table(spark, table, good.schema, run.path("tables", "flights"),
                             partition_by=["flight_date", "file_name"])
-    loaded = tables.load(good, table, mode="replace_partitions")
+    loaded = tables.replace_units(good, table, "file_name", file_names(parsed))
     return loaded, quarantined
 
 
@@ -404,13 +422,13 @@ def strict_backfill(lines: DataFrame, table: str, location: str) -> DataFrame:
 
     A file loads only when every one of its lines is ``ok``; the first file
     with any other verdict is rejected and every later file is skipped. The
-    verdicts of all files are settled in one pass first, then the loaded
-    files are appended in one write, so a failure part-way adds nothing.
+    lines are parsed once and written down, the verdicts of all files are
+    settled, and then the loaded files are appended in one write, so a failure part-way adds nothing.
     Returns one row per file: file_name, status and rows_loaded.
     """
     spark = lines.sparkSession
     tables.create_table_from_fields(spark, table, schemas.FLIGHT_FIELDS, location, ["flight_date"])
-    parsed = line_verdicts(lines)
+    parsed = cut_lineage(line_verdicts(lines).drop("line", "line_id"))
     per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("verdict") != "ok", 1).otherwise(0)).alias("failing"),

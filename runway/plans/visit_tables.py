@@ -109,7 +109,8 @@ def cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_visit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cart visits arriving behind a 2-minute event-time watermark, in message order."""
-    return ops.late_cart_visits(parsed_messages(spark, tables_dir), delay_seconds=120)
+    messages = src.visit_messages(spark, tables_dir).select("msg_id", "payload")
+    return ops.late_cart_visits(parse_visit_payload(messages, columns=["date_time", "pid"]), delay_seconds=120)
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

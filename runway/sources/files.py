@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runway import schemas
-from runway.functions.flights import flight_rows_from_lines, parse_flight_lines
+from runway.functions.flights import parse_flight_fields
 
 # Spark's Avro file format, addressed by class name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -30,13 +30,13 @@ def read_daily_json(spark: SparkSession, root: str, run_date: str) -> DataFrame:
     no row, and a field of the wrong kind is null (see ``parse_flight_lines``).
     """
     lines = spark.read.text(f"{root.rstrip('/')}/{daily_file_name(run_date)}")
-    return flight_rows_from_lines(parse_flight_lines(lines, line_col="value"))
+    return parse_flight_fields(lines, schemas.FLIGHT_COLUMNS, line_col="value")
 
 
 def daily_rows_from_lines(lines: DataFrame, run_date: str) -> DataFrame:
     """Typed flight rows of one run date's file held as a lines table."""
     day = lines.where(F.col("file_name") == daily_file_name(run_date))
-    return flight_rows_from_lines(parse_flight_lines(day))
+    return parse_flight_fields(day.select("line"), schemas.FLIGHT_COLUMNS)
 
 
 def read_files(

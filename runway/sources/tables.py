@@ -7,6 +7,9 @@ Tables are Parquet tables at explicit locations. Loads offer three modes:
 - ``replace_partitions``: replace only the partitions present in the new
   rows, so rerunning a load for the same keys never duplicates rows.
 
+``replace_units`` also removes what an earlier run of the same unit wrote to
+partitions that the new rows no longer fill.
+
 Writes go through ``insertInto`` so the catalog's partition list stays in
 step with the files.
 """
@@ -14,6 +17,7 @@ step with the files.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -165,6 +169,48 @@ def load(df: DataFrame, table: str, mode: str = "append") -> LoadResult:
     return LoadResult(written, df.sparkSession, table)
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def table_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
+    """Partition values of a table as text, from the catalog's list."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [{k: unquote(v) for k, v in (part.split("=", 1) for part in r[0].split("/"))} for r in rows]
+
+
+def clear_partition(spark: SparkSession, table: str, values: dict[str, str]) -> None:
+    """Remove one partition's rows and files, then the partition itself."""
+    quoted = {k: "NULL" if v == NULL_PARTITION else "'" + v.replace("'", "\\'") + "'" for k, v in values.items()}
+    spec = ", ".join(f"`{k}` = {v}" for k, v in quoted.items())
+    data = [f for f in spark.table(table).schema.fields if f.name not in values]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data)
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+
+
+def replace_units(df: DataFrame, table: str, unit: str, values: list[str]) -> LoadResult:
+    """Load ``df`` in place of everything the same units wrote before.
+
+    A unit is whatever one run loads as a whole, such as a source file or a
+    run date; ``unit`` names the partition column that holds it and ``values``
+    the units being loaded, with or without rows in ``df``. Partitions that a
+    unit filled earlier and no longer fills are removed too. ``df`` is read
+    twice, so it should be a written result.
+    """
+    spark = df.sparkSession
+    keys = partition_columns(spark, table)
+    earlier = [p for p in table_partitions(spark, table) if p[unit] in set(values)]
+    result = load(df, table, mode="replace_partitions")
+    if earlier:
+        texts = [F.coalesce(F.col(k).cast("string"), F.lit(NULL_PARTITION)).alias(k) for k in keys]
+        filled = {tuple(r) for r in df.select(*texts).distinct().collect()}
+        for partition in earlier:
+            if tuple(partition[k] for k in keys) not in filled:
+                clear_partition(spark, table, partition)
+        spark.catalog.refreshTable(table.replace("`", ""))
+    return result
+
+
 def table_row_count(spark: SparkSession, table: str) -> int:
     """Row count of a table (answered from Parquet footers where possible)."""
     return int(spark.table(table).count())
@@ -185,6 +231,8 @@ def load_json(
     mode: str = "append",
     date_columns: tuple[str, ...] = ("flight_date",),
     extra_columns: dict[str, Column] | None = None,
+    unit: str | None = None,
+    unit_values: list[str] | None = None,
 ) -> LoadResult:
     """Load newline-delimited JSON files into a table, allowing no bad record.
 
@@ -193,7 +241,8 @@ def load_json(
     table changes. Date columns are converted from ``yyyy-MM-dd`` text. The
     table is created when missing, partitioned by ``partition_by``.
     ``extra_columns`` adds derived columns, such as the load unit a file
-    belongs to, that make ``replace_partitions`` reruns exact.
+    belongs to, that make reruns exact. With ``unit``, the load replaces all
+    that the units ``unit_values`` wrote before (see ``replace_units``).
     """
     reader = spark.read.option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
     if schema is not None:
@@ -208,6 +257,8 @@ def load_json(
         df = df.withColumn(name, value)
     if not table_exists(spark, table):
         create_table(spark, table, df.schema, location, partition_by)
+    if unit is not None:
+        return replace_units(df, table, unit, unit_values or [])
     return load(df, table, mode)
 
 

@@ -45,24 +45,15 @@ def page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_hits")
 
 
-def message_stream(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1, spread: bool = True
-) -> DataFrame:
+def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The clickstream messages of a tables folder as a streaming DataFrame.
 
-    New message files that land in the folder under the same name pattern
-    are picked up by later micro-batches. Landed files are few and large,
-    so with ``spread`` each micro-batch is hash-spread on ``msg_id`` over the
-    shuffle partitions before the per-row parse runs.
+    Streams exactly the ``visit_messages`` table, whether it is one file or a
+    folder of part files; part files that land later join later
+    micro-batches. ``max_files_per_trigger`` limits a micro-batch's size.
     """
-    stream = (
-        spark.readStream.schema(schemas.MESSAGE_SCHEMA)
-        .option("pathGlobFilter", "visit_messages*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
-    )
-    if spread:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        stream = stream.repartition(partitions, "msg_id")
-    return stream
-
+    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream must start from a folder or a pattern; this pattern matches only the table's own path.
+    return reader.parquet(table_path(tables_dir, "visit_messages").removesuffix("t") + "[t]")

@@ -1,4 +1,4 @@
-"""Stream sinks: the Parquet archive, Avro window files, per-batch callbacks, console.
+"""Stream sinks: the Parquet archive, Avro window files, per-batch callbacks.
 
 Every sink keeps its progress in a checkpoint folder, so a stopped query
 restarts where it stopped. File sinks are exactly-once through their
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from runway.sources.files import AVRO
@@ -68,19 +70,31 @@ def for_each_batch(
     return with_trigger(writer, trigger).start()
 
 
-def overwrite_result(path: str) -> Callable[[DataFrame, int], None]:
-    """Callback that replaces the Parquet result at ``path`` with each batch's output.
+def keep_latest_result(path: str) -> Callable[[DataFrame, int], None]:
+    """Callback that stores the complete result of each batch, never touching the last finished one.
 
-    Meant for complete mode, where every batch carries the whole result;
-    replaying a batch rewrites the same rows.
+    Batches take turns in two folders, and a marker written after the rows
+    tells which batch a folder holds. A reader (``read_latest_result``)
+    follows the newest marker, so a batch that fails half-way leaves the
+    result before it readable; replaying the batch rewrites the same folder.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        turn = batch_id % 2
+        batch.write.mode("overwrite").parquet(f"{path}/rows_{turn}")
+        marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        marker.write.mode("overwrite").parquet(f"{path}/finished/turn={turn}")
 
     return write
 
 
+def read_latest_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The complete result of the newest finished batch under ``path``."""
+    finished = spark.read.schema("batch_id long, turn int").parquet(f"{path}/finished")
+    newest = finished.orderBy(F.desc("batch_id")).first()
+    return spark.read.schema(schema).parquet(f"{path}/rows_{newest.turn}")
+
+
 def changes_by_batch(path: str) -> Callable[[DataFrame, int], None]:
     """Callback that stores each batch's rows under ``<path>/batch_id=<id>``.
 
@@ -93,8 +107,8 @@ def changes_by_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def print_batch(rows: int = 20) -> Callable[[DataFrame, int], None]:
-    """Callback that prints a batch, values whole, like the console sink."""
+def print_batch(rows: int) -> Callable[[DataFrame, int], None]:
+    """Callback that prints any ``rows`` rows of a batch, values whole, for a quick look."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
@@ -103,6 +117,18 @@ def print_batch(rows: int = 20) -> Callable[[DataFrame, int], None]:
     return show
 
 
+def print_result(batch: DataFrame, batch_id: int) -> None:
+    """Callback that prints every row of a batch, tab-separated.
+
+    Rows are fetched one partition at a time, so the job never holds the
+    whole result in one place.
+    """
+    print(f"Batch: {batch_id}")
+    print("\t".join(batch.columns))
+    for row in batch.toLocalIterator():
+        print("\t".join(str(v) for v in row))
+
+
 def both(*fns: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Callback running several callbacks on the same batch, persisted once."""
 
@@ -115,9 +141,3 @@ def both(*fns: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], N
             batch.unpersist()
 
     return run
-
-
-def to_console(stream: DataFrame, mode: str = "complete", trigger: str | None = None) -> StreamingQuery:
-    """Print the result table on each trigger."""
-    writer = stream.writeStream.format("console").outputMode(mode).option("truncate", "false")
-    return with_trigger(writer, trigger).start()

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from runway import schemas
 
-TOPIC = "user_browsing_logs"
-
 
 def read_topic(
     spark: SparkSession,
     servers: str,
-    topic: str = TOPIC,
+    topic: str,
     fail_on_data_loss: bool = True,
     starting_offsets: str = "latest",
 ) -> DataFrame:
@@ -46,18 +44,16 @@ def from_kafka(raw: DataFrame) -> DataFrame:
 
 
 def read_message_folder(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream landed message files from a folder, oldest first, a few files per batch."""
-    return (
-        spark.readStream.schema(schemas.MESSAGE_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """Stream landed message files from a folder, oldest first; a limit bounds the files per batch."""
+    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
-def publish_events(payloads: DataFrame, servers: str, topic: str = TOPIC) -> None:
+def publish_events(payloads: DataFrame, servers: str, topic: str) -> None:
     """Send each payload to a Kafka topic as one UTF-8 message with no key."""
     (
         payloads.select(F.col("payload").cast("binary").alias("value"))

@@ -30,9 +30,14 @@ CART_DELAY = "2 minutes"
 log = logging.getLogger(__name__)
 
 
-def parsed_stream(messages: DataFrame) -> DataFrame:
-    """Messages with their payload parsed into the seven visit columns."""
-    return parse_visit_payload(messages)
+# The visit columns that the window and count jobs read.
+CART_COLUMNS = ["category", "type", "state", "pid"]
+TIMED_COLUMNS = ["date_time", *CART_COLUMNS]
+
+
+def parsed_stream(messages: DataFrame, columns: list[str] = schemas.VISIT_COLUMNS) -> DataFrame:
+    """The wanted visit columns of each message's payload."""
+    return parse_visit_payload(messages, columns=columns).select(*columns)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -46,7 +51,7 @@ def _finish(query: StreamingQuery) -> None:
 
 def start_archive(messages: DataFrame, archive: str, checkpoint: str, trigger: str | None = "60 seconds") -> StreamingQuery:
     """Append every parsed message to the Parquet archive (exactly once)."""
-    visits = parsed_stream(messages).select(*schemas.VISIT_COLUMNS)
+    visits = parsed_stream(messages)
     return sinks.archive_events(visits, archive, checkpoint, trigger)
 
 
@@ -79,12 +84,8 @@ def start_cart_windows(
     The watermark is declared as in the clickstream's continuous job, but
     complete mode keeps every window, so late visits still count.
     """
-    windows = ops.cart_windows(parsed_stream(messages), watermark=CART_DELAY)
-    return sinks.for_each_batch(windows, sinks.overwrite_result(result), checkpoint, "complete", trigger)
-
-
-def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    windows = ops.cart_windows(parsed_stream(messages, TIMED_COLUMNS), watermark=CART_DELAY)
+    return sinks.for_each_batch(windows, sinks.keep_latest_result(result), checkpoint, "complete", trigger)
 
 
 def cart_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def cart_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = run.path("cart_windows")
     _finish(start_cart_windows(src.message_stream(spark, tables_dir), result,
                                run.path("checkpoints", "cart_windows"), trigger=sinks.AVAILABLE_NOW))
-    return read_result(spark, result, schemas.CART_WINDOW_SCHEMA)
+    return sinks.read_latest_result(spark, result, schemas.CART_WINDOW_SCHEMA)
 
 
 def start_closed_cart_windows(
@@ -104,7 +105,7 @@ def start_closed_cart_windows(
     Visits behind the watermark are dropped and state is evicted, so memory
     stays bounded however long the stream runs.
     """
-    windows = ops.cart_windows(parsed_stream(messages), watermark=CART_DELAY)
+    windows = ops.cart_windows(parsed_stream(messages, TIMED_COLUMNS), watermark=CART_DELAY)
     return sinks.write_cart_windows(windows, path, checkpoint, trigger)
 
 
@@ -128,7 +129,7 @@ def start_updated_cart_windows(
     messages: DataFrame, changes: str, checkpoint: str, trigger: str | None = "30 seconds"
 ) -> StreamingQuery:
     """Cart windows in update mode: each batch emits the windows it changed."""
-    windows = ops.cart_windows(parsed_stream(messages), watermark=CART_DELAY)
+    windows = ops.cart_windows(parsed_stream(messages, TIMED_COLUMNS), watermark=CART_DELAY)
     return sinks.for_each_batch(windows, sinks.changes_by_batch(changes), checkpoint, "update", trigger)
 
 
@@ -168,11 +169,11 @@ RUNNING_COUNT_SCHEMA = T.StructType(
 
 
 def start_running_cart_counts(
-    messages: DataFrame, result: str, checkpoint: str, trigger: str | None = None, show_rows: int = 20
+    messages: DataFrame, result: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Running cart counts kept as stream state; the complete table printed and stored each trigger."""
-    counts = ops.running_cart_counts(parsed_stream(messages))
-    callback = sinks.both(sinks.print_batch(show_rows), sinks.overwrite_result(result))
+    counts = ops.running_cart_counts(parsed_stream(messages, CART_COLUMNS))
+    callback = sinks.both(sinks.print_result, sinks.keep_latest_result(result))
     return sinks.for_each_batch(counts, callback, checkpoint, "complete", trigger)
 
 
@@ -182,7 +183,7 @@ def running_cart_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = run.path("running_cart_counts")
     _finish(start_running_cart_counts(src.message_stream(spark, tables_dir), result,
                                       run.path("checkpoints", "running"), trigger=sinks.AVAILABLE_NOW))
-    return read_result(spark, result, RUNNING_COUNT_SCHEMA)
+    return sinks.read_latest_result(spark, result, RUNNING_COUNT_SCHEMA)
 
 
 # -------------------------------------------------------- daily view counts
@@ -192,8 +193,8 @@ def start_daily_browse_counts(
     messages: DataFrame, result: str, checkpoint: str, trigger: str | None = "60 seconds"
 ) -> StreamingQuery:
     """Daily listing-view counts maintained from the stream instead of rescanning the archive."""
-    counts = ops.daily_browse_counts(parsed_stream(messages))
-    return sinks.for_each_batch(counts, sinks.overwrite_result(result), checkpoint, "complete", trigger)
+    counts = ops.daily_browse_counts(parsed_stream(messages, TIMED_COLUMNS))
+    return sinks.for_each_batch(counts, sinks.keep_latest_result(result), checkpoint, "complete", trigger)
 
 
 def daily_browse_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def daily_browse_counts_stream(spark: SparkSession, tables_dir: str) -> DataFram
     result = run.path("daily_browse_counts")
     _finish(start_daily_browse_counts(src.message_stream(spark, tables_dir), result,
                                       run.path("checkpoints", "browse"), trigger=sinks.AVAILABLE_NOW))
-    return read_result(spark, result, schemas.DAILY_BROWSE_SCHEMA)
+    return sinks.read_latest_result(spark, result, schemas.DAILY_BROWSE_SCHEMA)
 
 
 # ------------------------------------------------------------ load on arrival
@@ -270,8 +271,8 @@ def start_clickstream(
     counts printed each trigger. Returns the queries by name.
     """
     windows_path = run.path("cart_windows")
-    windows = ops.cart_windows(parsed_stream(read_messages()), watermark=CART_DELAY)
-    preview_and_store = sinks.both(sinks.print_batch(10), sinks.overwrite_result(windows_path))
+    windows = ops.cart_windows(parsed_stream(read_messages(), TIMED_COLUMNS), watermark=CART_DELAY)
+    preview_and_store = sinks.both(sinks.print_batch(10), sinks.keep_latest_result(windows_path))
     return {
         "archive": start_archive(read_messages(), run.path("archive"), run.path("checkpoints", "archive"),
                                  archive_trigger),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from runway.functions.flights import flight_rows_from_lines, parse_flight_lines
+from runway.functions.flights import parse_flight_fields, parse_flight_lines
 from runway.plans import flight_files as ff
 from runway.sources import tables_dir as src
 from tests import plain_parsers as ref
@@ -96,7 +96,7 @@ def test_all_lines_match_plain_python(spark, data_root, folder):
 def test_rows_skip_only_malformed_lines(spark):
     df = spark.createDataFrame([(1, "f", GOOD), (2, "f", "{bad"), (3, "f", GOOD), (4, "f", _with(distance="x"))],
                                "line_id bigint, file_name string, line string")
-    rows = flight_rows_from_lines(parse_flight_lines(df)).collect()
+    rows = parse_flight_fields(df, schemas.FLIGHT_COLUMNS).collect()
     assert len(rows) == 3
     assert sorted(r["distance"] is None for r in rows) == [False, False, True]
 

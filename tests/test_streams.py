@@ -78,9 +78,9 @@ def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch):
     run_all()
     batch = vt.parsed_messages(spark, sf001)
     assert _bag(spark.read.schema(schemas.VISIT_SCHEMA).parquet(archive)) == _bag(batch.drop("msg_id"))
-    assert _bag(vs.read_result(spark, result, schemas.CART_WINDOW_SCHEMA)) == _bag(ops.cart_windows(batch))
-    assert _bag(vs.read_result(spark, counts, vs.RUNNING_COUNT_SCHEMA)) == _bag(ops.running_cart_counts(batch))
-    assert _bag(vs.read_result(spark, daily, schemas.DAILY_BROWSE_SCHEMA)) == _bag(ops.daily_browse_counts(batch))
+    assert _bag(sinks.read_latest_result(spark, result, schemas.CART_WINDOW_SCHEMA)) == _bag(ops.cart_windows(batch))
+    assert _bag(sinks.read_latest_result(spark, counts, vs.RUNNING_COUNT_SCHEMA)) == _bag(ops.running_cart_counts(batch))
+    assert _bag(sinks.read_latest_result(spark, daily, schemas.DAILY_BROWSE_SCHEMA)) == _bag(ops.daily_browse_counts(batch))
 
 
 def _late_data_folder(scratch):
@@ -102,7 +102,7 @@ def test_watermark_modes(spark, scratch):
 
     stream = read_message_folder(spark, folder, max_files_per_trigger=1)
     vs._finish(vs.start_cart_windows(stream, run.path("complete"), run.path("cp-c"), sinks.AVAILABLE_NOW))
-    complete = vs.read_result(spark, run.path("complete"), schemas.CART_WINDOW_SCHEMA).collect()
+    complete = sinks.read_latest_result(spark, run.path("complete"), schemas.CART_WINDOW_SCHEMA).collect()
     assert [r["product_count"] for r in _first_window(complete)] == [2]
 
     stream = read_message_folder(spark, folder, max_files_per_trigger=1)
@@ -144,10 +144,10 @@ def test_clickstream_jobs_start_together(spark, sf001):
         vs._finish(q)
     parsed = vt.parsed_messages(spark, sf001)
     assert spark.read.parquet(run.path("archive")).count() == parsed.count()
-    assert _bag(vs.read_result(spark, run.path("cart_windows"), schemas.CART_WINDOW_SCHEMA)) == _bag(
+    assert _bag(sinks.read_latest_result(spark, run.path("cart_windows"), schemas.CART_WINDOW_SCHEMA)) == _bag(
         ops.cart_windows(parsed))
     assert vs.read_window_files(spark, run.path("cart_windows_avro")).count() > 0
-    assert _bag(vs.read_result(spark, run.path("running_cart_counts"), vs.RUNNING_COUNT_SCHEMA)) == _bag(
+    assert _bag(sinks.read_latest_result(spark, run.path("running_cart_counts"), vs.RUNNING_COUNT_SCHEMA)) == _bag(
         ops.running_cart_counts(parsed))
 
 
