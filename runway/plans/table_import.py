@@ -3,8 +3,8 @@
 Full import: read the source in four id ranges, land the rows as Avro, load
 the landed files into the warehouse table (a rerun replaces it). Text
 import: the same read, landed as comma-separated lines. Incremental import:
-only rows whose flight date is after the last imported value, appended to
-the landing folder; returns the new last value.
+only rows whose flight date is after the last imported value, landed in a
+folder of their own; returns the new last value.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from runway.workspace import RunSpace, new_run
 DEFAULT_LAST_VALUE = "2026-05-20"
 
 
-def _source(spark: SparkSession, tables_dir: str):
-    return lambda: src.flight_rows(spark, tables_dir).select(*schemas.FLIGHT_TABLE_COLUMNS)
+def _source(spark: SparkSession, tables_dir: str) -> source_db.FrameSource:
+    return source_db.FrameSource(lambda: src.flight_rows(spark, tables_dir).select(*schemas.FLIGHT_TABLE_COLUMNS))
 
 
-def import_table(spark: SparkSession, source, run: RunSpace, table: str = "flights") -> tables.LoadResult:
+def import_table(
+    spark: SparkSession, source: source_db.Source, run: RunSpace, table: str = "flights"
+) -> tables.LoadResult:
     """Full import: split read, Avro landing, warehouse load replacing the table."""
-    rows = source_db.read_split(source, split_by="id", parts=4)
+    rows = source.rows(spark, split_by="id", parts=4)
     landing = files.write_avro(rows, run.path("landing"), mode="overwrite", table=table)
     return tables.load_avro(
         spark, landing, run.table(table), run.path("warehouse-tables", table),
@@ -55,7 +57,7 @@ FROM flight_rows
 def flight_text_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flights table imported as comma-separated text, one line per row."""
     target = new_run(spark, "text-import").path("landing", "flights")
-    rows = source_db.read_split(_source(spark, tables_dir), split_by="id", parts=4)
+    rows = _source(spark, tables_dir).rows(spark, split_by="id", parts=4)
     files.write_delimited(rows, target, columns=schemas.FLIGHT_TABLE_COLUMNS)
     return spark.read.text(target).select(F.col("value").alias("line"))
 
@@ -72,25 +74,24 @@ FLIGHT_TEXT_IMPORT_SQL = (
 
 
 def incremental_import(
-    spark: SparkSession, source, last_value: str, landing: str
+    spark: SparkSession, source: source_db.Source, last_value: str, landing: str
 ) -> tuple[DataFrame, str]:
-    """Append rows whose flight date is after ``last_value`` to the Avro landing folder.
+    """Land rows whose flight date is after ``last_value`` as Avro.
 
     The upper bound is the source's greatest flight date when the import
     starts, so rows arriving during the import wait for the next run. Rows
     inserted late for a date on or before ``last_value`` are not imported.
-    Returns the imported rows and the new last value (unchanged when
-    nothing qualifies).
+    Every import lands in a folder of ``landing`` named by the last value it
+    starts after, which a retry from the same value overwrites. Returns the
+    imported rows and the new last value (unchanged when nothing qualifies).
     """
-    last = F.lit(last_value).cast("date")
-    current = source().agg(F.max("flight_date")).first()[0]
+    current = source.bounds(spark, "flight_date")[1]
     if current is None or current <= dt.date.fromisoformat(last_value):
-        return source().limit(0), last_value
-    window = (F.col("flight_date") > last) & (F.col("flight_date") <= F.lit(current))
-    rows = source_db.read_split(source, split_by="id", parts=4, where=window)
-    files.write_avro(rows, landing, mode="append")
-    imported = files.read_avro(spark, landing).where(window)
-    return files.restore_types(imported, files.FLIGHT_TABLE_SCHEMA), current.isoformat()
+        return spark.createDataFrame([], files.FLIGHT_TABLE_SCHEMA), last_value
+    window = f"flight_date > DATE '{last_value}' AND flight_date <= DATE '{current.isoformat()}'"
+    folder = f"{landing.rstrip('/')}/after={last_value}"
+    files.write_avro(source.rows(spark, split_by="id", parts=4, where=window), folder, mode="overwrite")
+    return files.restore_types(files.read_avro(spark, folder), files.FLIGHT_TABLE_SCHEMA), current.isoformat()
 
 
 def flight_incremental_import(

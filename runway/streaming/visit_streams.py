@@ -9,8 +9,6 @@ as an argument for continuous runs.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +18,7 @@ from runway import schemas
 from runway.functions.visits import parse_visit_payload
 from runway.operators import visits as ops
 from runway.plans.visit_tables import PARSED_MESSAGES_CTE
+from runway.sources import tables
 from runway.sources import tables_dir as src
 from runway.sources.files import AVRO
 from runway.streaming import sinks
@@ -27,9 +26,6 @@ from runway.workspace import RunSpace, new_run
 
 CART_DELAY = "2 minutes"
 
-log = logging.getLogger(__name__)
-
-
 # The visit columns that the window and count jobs read.
 CART_COLUMNS = ["category", "type", "state", "pid"]
 TIMED_COLUMNS = ["date_time", *CART_COLUMNS]
@@ -237,18 +233,19 @@ def start_load_on_arrival(
 
 def load_arrived_files(
     spark: SparkSession, folder: str, run: RunSpace, table: str = "visits_by_categories"
-) -> DataFrame:
-    """Load every file that has arrived in ``folder`` and return the table rows.
+) -> tables.LoadResult:
+    """Load every file that has newly arrived in ``folder`` into a catalog table of the run.
 
-    The table is declared over its location so later SQL can read it by name.
+    The table is created when missing and outlasts the job. Returns the rows
+    this load added and the table's own row count after it.
     """
-    location = run.path("tables", table)
+    location, name = run.path("tables", table), run.table(table)
+    before = tables.table_row_count(spark, name) if tables.table_exists(spark, name) else 0
     _finish(start_load_on_arrival(spark, folder, location, run.path("checkpoints", table),
                                   trigger=sinks.AVAILABLE_NOW))
-    rows = spark.read.schema(schemas.CART_WINDOW_SCHEMA).parquet(location)
-    rows.createOrReplaceTempView(table)
-    log.info("%s holds %d rows after loading %s", table, rows.count(), folder)
-    return rows
+    tables.register_external_table(spark, name, schemas.CART_WINDOW_SCHEMA, location)
+    after = tables.table_row_count(spark, name)
+    return tables.LoadResult(after - before, spark, name)
 
 
 # -------------------------------------------------------------- clickstream

@@ -12,7 +12,7 @@ from runway import schemas
 from runway.operators import flights as ops
 from runway.plans import flight_files as ff
 from runway.plans import table_import as ti
-from runway.sources import files, source_db
+from runway.sources import files, source_db, tables
 from runway.sources import tables_dir as src
 from runway.workspace import new_run
 from tests import plain_parsers as ref
@@ -140,10 +140,83 @@ def test_range_predicates_cover_every_value(spark):
     assert len(preds) == 4
     counts = [df.where(p).count() for p in preds]
     assert sum(counts) == df.count()
-    split = source_db.read_split(lambda: df, "id", 4)
+    split = source_db.FrameSource(lambda: df).rows(spark, "id", 4)
     assert sorted(map(repr, split.collect())) == sorted(map(repr, df.collect()))
 
 
+@pytest.mark.parametrize(("url", "mark"), [("jdbc:mysql://host/db", "`"), ("jdbc:postgresql://host/db", '"')])
+def test_database_does_the_filtering(url, mark):
+    source = source_db.JdbcSource(url, "flights", {})
+    assert source.bounds_query("id") == f"SELECT MIN({mark}id{mark}) AS low, MAX({mark}id{mark}) AS high FROM flights"
+    assert source.bounds_query("id", "a > 1").endswith("FROM flights WHERE a > 1")
+    options = source.range_options("id", 3, 90, 4, "a > 1")
+    assert options == {
+        "dbtable": "(SELECT * FROM flights WHERE a > 1) AS wanted", "partitionColumn": "id", "lowerBound": "3",
+        "upperBound": "91", "numPartitions": "4",
+    }
+
+
+def _corrected(lines):
+    """One day's file without its late rows and without its failing lines (made up for the test)."""
+    day = lines.where(F.col("file_name") == "2026-04-29.json")
+    ok = ff.line_verdicts(day).where("verdict = 'ok' AND flight_date = DATE'2026-04-29'").select("line_id")
+    return day.join(ok, "line_id").select("line_id", "file_name", "line")
+
+
+def _with_late_and_bad(spark, sf001):
+    lines = src.flight_lines(spark, sf001).where("file_name IN ('2026-04-28.json', '2026-04-29.json')")
+    extra = [
+        (-1, "2026-04-29.json", "{broken"),
+        (-2, "2026-04-29.json", '{"flight_date": "2026-04-20", "airline_code": "ZZ", "flight_num": 1, "source_airport": "A",'
+         ' "destination_airport": "B", "departure_time": 1, "departure_delay": 1, "arrival_time": 1, "arrival_delay": 1,'
+         ' "airtime": 1, "distance": 100, "id": 1}'),
+    ]
+    return lines.unionByName(spark.createDataFrame(extra, lines.schema))
+
+
+def test_ingesting_a_corrected_file_leaves_no_old_rows(spark, sf001):
+    run, lines = new_run(spark, "test-corrected"), _with_late_and_bad(spark, sf001)
+    ff.ingest_flight_files(lines, run)
+    flights, quarantine = spark.table(run.table("flights")), spark.table(run.table("flight_line_quarantine"))
+    assert flights.where("flight_date = DATE'2026-04-20'").count() == 1
+    assert quarantine.where("line_id = -1").count() == 1
+    fixed = _corrected(lines)
+    ff.ingest_flight_files(fixed, run)
+    flights, quarantine = spark.table(run.table("flights")), spark.table(run.table("flight_line_quarantine"))
+    assert flights.where("file_name = '2026-04-29.json'").count() == fixed.count()
+    assert flights.where("flight_date = DATE'2026-04-20'").count() == 0
+    assert quarantine.where("file_name = '2026-04-29.json'").count() == 0
+    assert flights.where("file_name = '2026-04-28.json'").count() > 0
+
+
+@pytest.mark.parametrize("backfill", [False, True])
+def test_reports_of_a_corrected_file_leave_no_old_groups(spark, sf001, backfill):
+    run, lines = new_run(spark, "test-restated"), _with_late_and_bad(spark, sf001)
+
+    def load(rows):
+        if backfill:
+            ff.flight_report_backfill_run(spark, rows, run)
+        else:
+            ff.flight_report_run(spark, rows, "2026-04-29", run)
+        return {str(r.flight_date) for r in ff.report_groups(spark, run, "2026-04-29").collect()}
+
+    assert "2026-04-20" in load(lines)
+    assert load(_corrected(lines)) == {"2026-04-29"}
+
+
+def test_unknown_columns_and_differing_counts(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], "id long, extra string")
+    rows.write.parquet(f"{scratch}/in")
+    run, schema = new_run(spark, "test-unknown"), rows.select("id").schema
+    result = tables.load_parquet(spark, f"{scratch}/in", run.table("t"), run.path("t"), schema)
+    assert result.table_rows == 1 and spark.table(run.table("t")).columns == ["id"]
+    with pytest.raises(ValueError, match="extra"):
+        tables.load_parquet(spark, f"{scratch}/in", run.table("t"), run.path("t"), schema, ignore_unknown=False)
+    counts = "SELECT DATE'2026-04-0{}' AS flight_date, {}L AS flight_count"
+    both = ti.reconcile_counts(spark.sql(counts.format(1, 5)), spark.sql(counts.format(1, 4) + " UNION ALL " + counts.format(2, 1)))
+    assert sorted(map(tuple, both.drop("flight_date").collect())) == [(0, 1, False), (5, 4, False)]
+
+
 def test_full_import_rerun_replaces(spark, sf001):
     run = new_run(spark, "test-import")
     source = ti._source(spark, sf001)
@@ -160,6 +233,9 @@ def test_incremental_import_cursor(spark, sf001, scratch):
     flights = src.flight_rows(spark, sf001)
     assert rows.count() == flights.where("flight_date > DATE'2026-05-20'").count()
     assert new_last == str(flights.agg(F.max("flight_date")).first()[0])
+    imported = sorted(map(repr, rows.collect()))
+    retried, _ = ti.incremental_import(spark, source, "2026-05-20", f"{scratch}/landing")
+    assert sorted(map(repr, retried.collect())) == imported
     again, same = ti.incremental_import(spark, source, new_last, f"{scratch}/landing")
     assert again.count() == 0 and same == new_last
 

@@ -36,7 +36,7 @@ def test_lateness_broadcasts_only_the_slice_table(spark, sf001):
     assert "rangepartitioning(msg_id" in plan
 
 
-def test_day_scan_reads_three_columns_of_one_file(spark, sf001):
+def test_day_scan_reads_two_columns_of_one_file(spark, sf001):
     plan = _plan(ff.daily_json_scan(spark, sf001, "2026-04-29"))
-    assert "ReadSchema: struct<line_id:bigint,file_name:string,line:string>" in plan
+    assert "ReadSchema: struct<file_name:string,line:string>" in plan
     assert "EqualTo(file_name,2026-04-29.json)" in plan

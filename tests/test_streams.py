@@ -9,6 +9,8 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from runway import schemas
 from runway.operators import visits as ops
@@ -117,19 +119,19 @@ def test_watermark_modes(spark, scratch):
 
 def test_load_on_arrival_loads_each_file_once(spark, sf001, scratch):
     from runway.sources.files import AVRO
-    from pyspark.sql import functions as F
 
     run = new_run(spark, "test-arrival")
     windows = ops.cart_windows(vt.parsed_messages(spark, sf001)).withColumn("batch_id", F.lit(1))
     incoming = run.path("incoming")
     first, second = windows.randomSplit([0.5, 0.5], seed=3)
     first.repartition(1).write.format(AVRO).save(incoming)
-    loaded = vs.load_arrived_files(spark, incoming, run)
-    n1 = loaded.count()
+    one = vs.load_arrived_files(spark, incoming, run)
+    assert one.rows_loaded == one.table_rows == first.count() > 0
     second.repartition(1).write.format(AVRO).mode("append").save(incoming)
-    vs.load_arrived_files(spark, incoming, run)
-    again = vs.load_arrived_files(spark, incoming, run)
-    assert n1 > 0
+    two = vs.load_arrived_files(spark, incoming, run)
+    assert (two.rows_loaded, two.table_rows) == (second.count(), windows.count())
+    assert vs.load_arrived_files(spark, incoming, run).rows_loaded == 0
+    again = spark.table(run.table("visits_by_categories"))
     assert _bag(again) == _bag(windows.drop("batch_id"))
     assert "batch_id" not in again.columns
 
@@ -160,3 +162,32 @@ def test_batch_preview_prints_whole_rows(spark, sf001, capsys):
     out = capsys.readouterr().out
     assert "Batch: 0" in out and "only showing top 10 rows" in out
     assert "..." not in out.split("Batch: 0")[1].splitlines()[3]
+
+
+def test_streams_read_a_folder_of_part_files_and_nothing_beside_it(spark, sf001, scratch):
+    messages = spark.read.parquet(f"{sf001}/visit_messages.parquet")
+    messages.repartition(4).write.parquet(f"{scratch}/visit_messages.parquet")
+    messages.limit(50).coalesce(1).write.parquet(f"{scratch}/visit_messages_old.parquet")
+    parsed = vt.parsed_messages(spark, sf001)
+    assert vs.visit_stream_archive(spark, scratch).count() == messages.count()
+    assert _bag(vs.running_cart_counts(spark, scratch)) == _bag(ops.running_cart_counts(parsed))
+    assert _bag(vs.cart_windows(spark, scratch)) == _bag(ops.cart_windows(parsed))
+    assert vs.cart_windows_closed(spark, scratch).count() > 0
+
+
+def test_failed_batch_leaves_the_result_before_it(spark, scratch):
+    write = sinks.keep_latest_result(f"{scratch}/result")
+    write(spark.range(3), 0)
+    write(spark.range(4), 1)
+    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        write(failing, 2)
+    assert sinks.read_latest_result(spark, f"{scratch}/result", spark.range(1).schema).count() == 4
+    write(spark.range(5), 2)
+    assert sinks.read_latest_result(spark, f"{scratch}/result", spark.range(1).schema).count() == 5
+
+
+def test_running_counts_are_printed_whole(spark, capsys):
+    sinks.print_result(spark.range(57).select(F.concat(F.lit("group "), "id").alias("type")), 3)
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[:2] == ["Batch: 3", "type"] and sorted(lines[2:]) == sorted(f"group {i}" for i in range(57))

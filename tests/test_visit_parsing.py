@@ -77,13 +77,14 @@ def _decode(payload):
 
 
 URL_CASES = [
-    ("/products/men/bags/cart.jsp?pid=42", ("products", "men", "bags", 42)),
-    ("/women/list/perfumes/", ("women", "list", "perfumes", None)),
-    ("/products/men/bags/cart.jsp?pid=", ("products", "men", "bags", None)),
+    ("/products/footwear/boots/cart.jsp?pid=42", ("products", "footwear", "boots", 42)),
+    ("/products/footwear/boots/cart.jsp?pid=42\n", ("products", "footwear", "boots", None)),
+    ("/beauty/list/lipsticks/", ("beauty", "list", "lipsticks", None)),
+    ("/products/footwear/boots/cart.jsp?pid=", ("products", "footwear", "boots", None)),
     ("/a/b/c/d/cart.jsp?pid=1", ("a", "b", "c", None)),
     ("/women", ("women", None, None, None)),
     ("/", (None, None, None, None)),
-    ("///products//men//bags//cart.jsp?pid=7", ("products", "men", "bags", 7)),
+    ("///products//footwear//boots//cart.jsp?pid=7", ("products", "footwear", "boots", 7)),
     ("/p/m/b/cart.jsp?pid=42&src=mail", ("p", "m", "b", None)),
     ("/p/m/b/cart.jsp?pid=-5", ("p", "m", "b", -5)),
     ("/p/m/b/cart.jsp?pid=99999999999", ("p", "m", "b", None)),
