@@ -26,15 +26,14 @@ def mean2(column: str) -> Column:
     value. Both parts are partial aggregates, so the shuffle carries one row
     per group and map task.
     """
-    c = f"`{column}`"
-    total = f"CAST(sum({c}) AS DECIMAL(38,0))"
-    n = f"CAST(count({c}) AS DECIMAL(38,0))"
-    hundredths = f"((abs({total}) * 200 + {n}) div ({n} * 2))"
-    return F.expr(
-        f"CASE WHEN count({c}) > 0 THEN "
-        f"CAST(CASE WHEN sum({c}) < 0 THEN -{hundredths} ELSE {hundredths} END AS DOUBLE) / 100 "
-        f"END"
-    )
+    return mean2_of(F.sum(column), F.count(column))
+
+
+def mean2_of(total: Column, count: Column) -> Column:
+    """``total`` over ``count`` rounded as by ``mean2``; NULL when nothing was counted."""
+    total, count = total.cast("decimal(38,0)"), count.cast("decimal(38,0)")
+    hundredths = F.call_function("div", F.abs(total) * 200 + count, count * 2)
+    return F.when(count > 0, F.when(total < 0, -hundredths).otherwise(hundredths).cast("double") / 100)
 
 
 def distance_category(distance: Column | str) -> Column:

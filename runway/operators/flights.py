@@ -8,10 +8,10 @@ through the shuffle; no salting is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runway.functions.flights import distance_category, mean2
+from runway.functions.flights import distance_category, mean2, mean2_of
 
 DELAY_MEASURES = {
     "avg_arrival_delay": "arrival_delay",
@@ -65,3 +65,28 @@ def flights_per_day(flights: DataFrame) -> DataFrame:
 FLIGHTS_PER_DAY_SOURCE_SQL = (
     "SELECT flight_date, COUNT(*) AS flight_count FROM {table} GROUP BY flight_date"
 )
+
+
+def weekly_delay_trend(flights: DataFrame) -> DataFrame:
+    """Arrival delay over the trailing seven days per airline and flight date.
+
+    ``week_avg_delay`` covers the date and the six calendar days before it,
+    ``previous_avg_delay`` the seven before those; every flight weighs the
+    same. ``delay_rank`` is 1 plus the number of airlines with a lower average
+    on the date. The windows run over one row per airline and date, so they
+    stay small however many flights there are.
+    """
+    days = flights.groupBy("flight_date", "airline_code").agg(
+        F.sum("arrival_delay").alias("total"), F.count("arrival_delay").alias("flights")
+    )
+    by_day = Window.partitionBy("airline_code").orderBy(F.unix_date("flight_date"))
+
+    def average(first: int, last: int) -> Column:
+        week = by_day.rangeBetween(first, last)
+        return mean2_of(F.sum("total").over(week), F.coalesce(F.sum("flights").over(week), F.lit(0)))
+
+    trend = days.select(
+        "flight_date", "airline_code", average(-6, 0).alias("week_avg_delay"), average(-13, -7).alias("previous_avg_delay")
+    )
+    rank = F.rank().over(Window.partitionBy("flight_date").orderBy(F.asc_nulls_last("week_avg_delay")))
+    return trend.withColumn("delay_rank", F.when(F.col("week_avg_delay").isNotNull(), rank))

@@ -133,6 +133,59 @@ def late_cart_visits(visits: DataFrame, delay_seconds: int = 120, order_col: str
     )
 
 
+def top_products(visits: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products most often added to cart on each UTC date, with their count on the day before.
+
+    Equal counts are ordered by the lower product id, also at the cut.
+    """
+    carts = with_event_date(cart_events(visits).where(F.col("date_time").isNotNull()))
+    counts = carts.groupBy("event_date", "pid").agg(F.count(F.lit(1)).alias("cart_count"))
+    history = Window.partitionBy("pid").orderBy("event_date")
+    day_before = F.lag("event_date").over(history) == F.date_sub("event_date", 1)
+    previous = F.when(day_before, F.lag("cart_count").over(history)).otherwise(0)
+    rank = F.row_number().over(Window.partitionBy("event_date").orderBy(F.desc("cart_count"), "pid"))
+    return (
+        counts.withColumn("previous_count", previous)
+        .withColumn("product_rank", rank)
+        .where(F.col("product_rank") <= n)
+        .select("event_date", "product_rank", "pid", "cart_count", "previous_count")
+    )
+
+
+def visitor_sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of each address: visits less than ``gap_seconds`` after the one before.
+
+    ``views_before_cart`` counts the listing views before the session's first
+    add-to-cart. Visits of one address at one instant are counted together
+    before anything is sorted, so even a very busy address brings no more rows
+    into its window than there are instants in the history.
+    """
+    known = visits.where(F.col("ip_address").isNotNull() & F.col("date_time").isNotNull())
+    instants = known.groupBy("ip_address", "date_time").agg(
+        F.count_if(F.col("pid").isNull()).alias("views"), F.count("pid").alias("carts")
+    )
+    in_time = Window.partitionBy("ip_address").orderBy("date_time")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("date_time") - F.unix_micros(F.lag("date_time").over(in_time))
+    starts = F.coalesce(pause >= gap_seconds * 1_000_000, F.lit(True)).cast("int")
+    numbered = (
+        instants.withColumn("starts", starts)
+        .withColumn("session", F.sum("starts").over(in_time))
+        .withColumn("views_so_far", F.coalesce(F.sum("views").over(earlier), F.lit(0)))
+    )
+    cart_time = F.when(F.col("carts") > 0, F.col("date_time"))
+    return (
+        numbered.groupBy("ip_address", "session")
+        .agg(
+            F.min("date_time").alias("session_start"), F.max("date_time").alias("session_end"),
+            F.sum("views").alias("listing_views"), F.sum("carts").alias("cart_adds"),
+            F.min(cart_time).alias("first_cart_time"),
+            (F.min(F.when(F.col("carts") > 0, F.col("views_so_far"))) - F.min("views_so_far")).alias("views_before_cart"),
+        )
+        .drop("session")
+    )
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows of ``df`` (not a top-k), for a quick look."""
     return df.limit(n)

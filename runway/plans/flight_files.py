@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runway import schemas
-from runway.functions.flights import parse_flight_fields, parse_flight_lines
+from runway.functions.flights import mean2_of, parse_flight_fields, parse_flight_lines
 from runway.operators import flights as ops
 from runway.sources import files, tables
 from runway.sources import tables_dir as src
@@ -458,6 +459,89 @@ def flight_backfill_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ table creation
+
+
+def create_flights_table(
+    spark: SparkSession, lines: DataFrame, run: RunSpace, fields: list[dict[str, str]] = schemas.FLIGHT_FIELDS
+) -> DataFrame:
+    """Create an empty flights table from a warehouse field list, partitioned by flight date.
+
+    Returns one row per field with its type in the table and how many lines of
+    the daily files it would refuse: lines whose value is absent, null or of
+    the wrong kind. No line is loaded.
+    """
+    schema = tables.create_table_from_fields(spark, run.table("flights"), fields, run.path("tables", "flights"), ["flight_date"])
+    values = parse_flight_fields(lines.select("line"), schema.fieldNames())
+    refused = values.agg(*[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in schema.fields])
+    rows = [
+        F.struct(
+            F.lit(i).alias("position"), F.lit(f.name).alias("field_name"), F.lit(f.dataType.simpleString()).alias("field_type"),
+            F.lit(not f.nullable).alias("required"), F.lit(f.name == "flight_date").alias("is_partition"),
+            F.col(f.name).alias("refused_lines"),
+        )
+        for i, f in enumerate(schema.fields, start=1)
+    ]
+    return refused.select(F.inline(F.array(*rows)))
+
+
+def flight_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of a newly created flights table, with the lines each would refuse."""
+    return create_flights_table(spark, src.flight_lines(spark, tables_dir), new_run(spark, "table-create"))
+
+
+# -------------------------------------------------------------- restatement
+
+RESTATED = ["first_avg_arrival_delay", "first_avg_departure_delay", "avg_arrival_delay", "avg_departure_delay"]
+
+
+def restated_reports(lines: DataFrame) -> DataFrame:
+    """The three delay reports over the lines of all files, beside the averages first published.
+
+    Late lines join the groups of their own flight date. One parse and one
+    aggregation by file serve all reports; the second aggregation works on one
+    row per group and file.
+    """
+    flights = parse_flight_fields(lines.select("file_name", "line"), REPORT_FIELDS).withColumn(
+        "distance_category", ops.distance_category("distance")
+    )
+    keys = [k for k in _ALL_KEYS if k != "run_date"]
+    delays = ["arrival_delay", "departure_delay"]
+    sums = [f(d).alias(f"{d}_{name}") for d in delays for name, f in (("sum", F.sum), ("count", F.count))]
+    sets = [["file_name", "flight_date", *_REPORT_KEYS[r]] for r in REPORTS]
+    by_file = flights.groupingSets(sets, "file_name", *keys).agg(F.grouping_id().alias("report_set"), *sums)
+    # grouping_id has one bit per key, the first key highest; file_name stands where run_date does.
+    report = F.element_at(F.create_map(*[F.lit(v) for r in REPORTS for v in (_set_id(r), r)]), F.col("report_set").cast("int"))
+    parts = [f"{d}_{name}" for d in delays for name in ("sum", "count")]
+    groups = by_file.groupBy(report.alias("report"), *keys).agg(
+        F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
+        F.min_by(F.struct(*parts), "file_name").alias("first"), *[F.sum(p).alias(p) for p in parts],
+    )
+    means = [mean2_of(F.col(f"{at}{d}_sum"), F.col(f"{at}{d}_count")) for at in ("first.", "") for d in delays]
+    return groups.select("report", *keys, "first_file", "last_file", *[m.alias(n) for m, n in zip(means, RESTATED)])
+
+
+def restate_reports(lines: DataFrame, run: RunSpace) -> dict[str, str]:
+    """Fill three tables with the restated reports, one row per group; a rerun replaces them."""
+    spark, rows, names = lines.sparkSession, cut_lineage(restated_reports(lines)), {}
+    for report in REPORTS:
+        own = ["flight_date", *_REPORT_KEYS[report], "first_file", "last_file", *RESTATED]
+        mine = rows.where(F.col("report") == report).select(*own)
+        names[report] = run.table(f"restated_{report}")
+        tables.create_table(spark, names[report], mine.schema, run.path("tables", f"restated_{report}"), ["flight_date"])
+        tables.load(mine, names[report], mode="overwrite")
+    return names
+
+
+def flight_report_restate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The restated reports of all daily files, read from their tables."""
+    names = restate_reports(src.flight_lines(spark, tables_dir), new_run(spark, "restate"))
+    reports = [spark.table(t).withColumn("report", F.lit(r)) for r, t in names.items()]
+    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+    keys = [k for k in _ALL_KEYS if k != "run_date"]
+    return everything.select("report", *keys, "first_file", "last_file", *RESTATED)
+
+
 # ------------------------------------------------------------ SQL statements
 # The same results stated in plain SQL over a ``flight_lines`` view, for tests.
 
@@ -571,3 +655,26 @@ REPORT_TABLE_LOAD_SQL = f"""WITH {PARSED_LINES_CTE}
 SELECT flight_date, source_airport, destination_airport, {_MEASURES_SQL}
 FROM (SELECT *, {_RUN_DATE} AS run_date FROM parsed_lines WHERE verdict <> 'malformed')
 GROUP BY run_date, flight_date, source_airport, destination_airport"""
+
+
+def _restated_sql(report: str) -> str:
+    own = ", ".join(["flight_date", *_REPORT_KEYS[report]])
+    keys = ", ".join(k if k in own else f"NULL AS {k}" for k in _ALL_KEYS if k != "run_date")
+    first = "CASE WHEN file_name = first_file THEN {} END"
+    means = [_mean2(e.format(d)) for e in (first, "{}") for d in ("arrival_delay", "departure_delay")]
+    return f"""SELECT '{report}' AS report, {keys}, first_file, max(file_name) AS last_file,
+  {", ".join(f"{m} AS {n}" for m, n in zip(means, RESTATED))}
+FROM (SELECT *, min(file_name) OVER (PARTITION BY {own}) AS first_file FROM banded) GROUP BY {own}, first_file"""
+
+
+FLIGHT_REPORT_RESTATE_SQL = f"""WITH {PARSED_LINES_CTE},
+banded AS (SELECT *, {_BAND_SQL} AS distance_category FROM parsed_lines WHERE verdict <> 'malformed')
+{" UNION ALL ".join(_restated_sql(r) for r in REPORTS)}"""
+
+_REFUSED_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS position, '{f['name']}' AS field_name, '{schemas.FLIGHT_SCHEMA[f['name']].dataType.simpleString()}' "
+    f"AS field_type, TRUE AS required, {f['name'] == 'flight_date'} AS is_partition, count(*) FILTER ({f['name']} IS NULL) AS refused_lines "
+    "FROM parsed_lines WHERE verdict <> 'malformed'"
+    for i, f in enumerate(schemas.FLIGHT_FIELDS, start=1)
+)
+FLIGHT_TABLE_CREATE_SQL = f"WITH {PARSED_LINES_CTE} {_REFUSED_SQL}"

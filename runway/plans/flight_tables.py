@@ -51,17 +51,7 @@ def distance_band_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.distance_bands(src.flight_rows(spark, tables_dir))
 
 
-# The ten inclusive ranges of the distance bands, written out.
-_BAND_CASE = """CASE WHEN distance BETWEEN 0 AND 500 THEN 1
-     WHEN distance BETWEEN 501 AND 1000 THEN 2
-     WHEN distance BETWEEN 1001 AND 1500 THEN 3
-     WHEN distance BETWEEN 1501 AND 2000 THEN 4
-     WHEN distance BETWEEN 2001 AND 2500 THEN 5
-     WHEN distance BETWEEN 2501 AND 3000 THEN 6
-     WHEN distance BETWEEN 3001 AND 3500 THEN 7
-     WHEN distance BETWEEN 3501 AND 4000 THEN 8
-     WHEN distance BETWEEN 4001 AND 4500 THEN 9
-     WHEN distance BETWEEN 4501 AND 5000 THEN 10 END"""
+_BAND_CASE = "CASE WHEN distance BETWEEN 0 AND 5000 THEN greatest(1, ceil(distance / 500.0)) END"
 
 DISTANCE_BANDS_SQL = f"""
 SELECT id, flight_date, distance, CAST({_BAND_CASE} AS INTEGER) AS distance_category
@@ -98,3 +88,32 @@ def flights_per_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 FLIGHTS_PER_DAY_SQL = """
 SELECT flight_date, CAST(COUNT(*) AS BIGINT) AS flight_count FROM flight_rows GROUP BY flight_date
 """
+
+
+def airline_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing week of arrival delay per airline and date, with the week before and the airline's rank."""
+    return ops.weekly_delay_trend(src.flight_rows(spark, tables_dir))
+
+
+_WEEK_SUM = "sum({x}) OVER (PARTITION BY airline_code ORDER BY flight_date RANGE BETWEEN {week})"
+_WEEKS = {
+    "week_avg_delay": "INTERVAL 6 DAY PRECEDING AND CURRENT ROW",
+    "previous_avg_delay": "INTERVAL 13 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING",
+}
+
+
+def _week_mean_sql(week: str) -> str:
+    total, n = (f"CAST({_WEEK_SUM.format(x=x, week=week)} AS HUGEINT)" for x in ("s", "n"))
+    return f"CASE WHEN {n} > 0 THEN CAST(sign({total}) * ((200 * abs({total}) + {n}) // (2 * {n})) AS DOUBLE) / 100 END"
+
+
+AIRLINE_DELAY_TREND_SQL = f"""
+WITH days AS (SELECT flight_date, airline_code, sum(arrival_delay) AS s, count(arrival_delay) AS n
+              FROM flight_rows GROUP BY flight_date, airline_code),
+weeks AS (SELECT flight_date, airline_code,
+                 {", ".join(f"{_week_mean_sql(w)} AS {name}" for name, w in _WEEKS.items())} FROM days)
+SELECT *, CASE WHEN week_avg_delay IS NOT NULL THEN CAST(1 + (
+         SELECT count(*) FROM weeks o WHERE o.flight_date = w.flight_date AND o.week_avg_delay < w.week_avg_delay
+       ) AS INTEGER) END AS delay_rank
+FROM weeks w
+"""

@@ -241,6 +241,43 @@ SELECT 2, CAST(COUNT(*) AS BIGINT), CAST(2 * COUNT(*) AS BIGINT) FROM visit_arch
 """
 
 
+# ----------------------------------------------------------- visitor reports
+
+
+def daily_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often added to cart on each day of the archive."""
+    return ops.top_products(src.visit_archive(spark, tables_dir))
+
+
+DAILY_TOP_PRODUCTS_SQL = """
+WITH c AS (SELECT CAST(timezone('UTC', date_time) AS DATE) AS event_date, pid, count(*) AS n
+           FROM visit_archive WHERE pid IS NOT NULL AND date_time IS NOT NULL GROUP BY ALL)
+SELECT c.event_date, CAST(row_number() OVER (PARTITION BY c.event_date ORDER BY c.n DESC, c.pid) AS INTEGER) AS product_rank,
+       c.pid, c.n AS cart_count, COALESCE(p.n, 0) AS previous_count
+FROM c LEFT JOIN c p ON p.pid = c.pid AND p.event_date = c.event_date - 1
+QUALIFY product_rank <= 10
+"""
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each archived address, with the browsing before the first add-to-cart."""
+    return ops.visitor_sessions(src.visit_archive(spark, tables_dir))
+
+
+VISITOR_SESSIONS_SQL = """
+WITH v AS (SELECT ip_address, date_time, pid, lag(date_time) OVER (PARTITION BY ip_address ORDER BY date_time) AS prior
+           FROM visit_archive WHERE ip_address IS NOT NULL AND date_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prior IS NULL OR date_time - prior >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY ip_address ORDER BY date_time) AS session FROM v),
+f AS (SELECT *, min(CASE WHEN pid IS NOT NULL THEN date_time END) OVER (PARTITION BY ip_address, session) AS first_cart
+      FROM s)
+SELECT ip_address, min(date_time) AS session_start, max(date_time) AS session_end,
+       count(*) - count(pid) AS listing_views, count(pid) AS cart_adds, first_cart AS first_cart_time,
+       CASE WHEN first_cart IS NOT NULL THEN count(*) FILTER (pid IS NULL AND date_time < first_cart) END AS views_before_cart
+FROM f GROUP BY ip_address, session, first_cart
+"""
+
+
 # ------------------------------------------------------------ browse summary
 
 

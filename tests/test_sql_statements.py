@@ -30,6 +30,11 @@ CASES = [
     (ff.flight_report_day, ff.FLIGHT_REPORT_DAY_SQL),
     (ff.flight_report_backfill, ff.FLIGHT_REPORT_BACKFILL_SQL),
     (ff.report_table_load, ff.REPORT_TABLE_LOAD_SQL),
+    (ff.flight_report_restate, ff.FLIGHT_REPORT_RESTATE_SQL),
+    (ff.flight_table_create, ff.FLIGHT_TABLE_CREATE_SQL),
+    (ft.airline_delay_trend, ft.AIRLINE_DELAY_TREND_SQL),
+    (vt.daily_top_products, vt.DAILY_TOP_PRODUCTS_SQL),
+    (vt.visitor_sessions, vt.VISITOR_SESSIONS_SQL),
     (vt.visit_url_parse, vt.VISIT_URL_PARSE_SQL),
     (vt.visit_event_encode, vt.VISIT_EVENT_ENCODE_SQL),
     (vt.visit_event_publish, vt.VISIT_EVENT_PUBLISH_SQL),
