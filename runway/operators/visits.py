@@ -89,6 +89,37 @@ def cart_windows(visits: DataFrame, size: str = CART_WINDOW, watermark: str | No
     )
 
 
+def replayed_cart_windows(visits: DataFrame, delay_seconds: int = 120, only_closed: bool = False) -> DataFrame:
+    """Cart windows as a stream with a watermark keeps them, recomputed from landed messages.
+
+    ``visits`` has ``broker_time``; the messages of one UTC hour of it form one
+    delivery. The watermark during a delivery is the greatest cart time of all
+    earlier deliveries minus the delay, and a visit whose window has ended by
+    then is dropped. With ``only_closed``, windows that the last watermark has
+    not passed are left out. A backfill, or a check of what the continuous
+    job wrote, thus needs one pass instead of one micro-batch per hour.
+    """
+    hour = F.floor(F.unix_seconds("broker_time") / 3600)
+    carts = cut_lineage(
+        cart_events(visits).where(F.col("date_time").isNotNull()).select("date_time", "pid", *CART_KEYS, hour.alias("delivery"))
+    )
+    latest = carts.groupBy(F.col("delivery").alias("_delivery")).agg(F.max("date_time").alias("latest"))
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    # One row per hour of the stream.
+    earlier = Window.orderBy("_delivery").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select("_delivery", (F.max("latest").over(earlier) - delay).alias("watermark"))
+    window_end = F.window("date_time", CART_WINDOW)["end"]
+    in_time = F.coalesce(F.col("window_end") > F.col("watermark"), F.lit(True))
+    kept = (
+        carts.withColumn("window_end", window_end).join(F.broadcast(marks), F.col("delivery") == F.col("_delivery")).where(in_time)
+    )
+    windows = cart_windows(kept.select("date_time", "pid", *CART_KEYS))
+    if not only_closed:
+        return windows
+    last = carts.agg((F.max("date_time") - delay).alias("last_mark"))
+    return windows.join(F.broadcast(last), F.col("window_end_time") <= F.col("last_mark")).drop("last_mark")
+
+
 def running_cart_counts(visits: DataFrame) -> DataFrame:
     """Number of add-to-cart visits per category, type and region, no window."""
     return cart_events(visits).groupBy(*CART_KEYS).agg(F.count(F.lit(1)).alias("count"))

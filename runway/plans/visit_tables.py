@@ -7,7 +7,6 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
-import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from runway.workspace import new_run
 
 MESSAGE_VISIT_COLUMNS = ["msg_id", *schemas.VISIT_COLUMNS]
 
-log = logging.getLogger(__name__)
-
 # ------------------------------------------------------------- web requests
 
 
@@ -241,6 +238,24 @@ SELECT 2, CAST(COUNT(*) AS BIGINT), CAST(2 * COUNT(*) AS BIGINT) FROM visit_arch
 """
 
 
+# ------------------------------------------------------------ window replays
+
+
+def _timed_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = src.visit_messages(spark, tables_dir).select("broker_time", "payload")
+    return parse_visit_payload(messages, columns=["date_time", "category", "type", "state", "pid"])
+
+
+def cart_windows_closed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cart windows that a 2-minute watermark has closed after all hourly deliveries."""
+    return ops.replayed_cart_windows(_timed_carts(spark, tables_dir), only_closed=True)
+
+
+def cart_windows_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last version of every cart window after all hourly deliveries, late visits dropped."""
+    return ops.replayed_cart_windows(_timed_carts(spark, tables_dir))
+
+
 # ----------------------------------------------------------- visitor reports
 
 
@@ -282,25 +297,22 @@ FROM f GROUP BY ip_address, session, first_cart
 
 
 def browse_summary_run(
-    spark: SparkSession, archive: DataFrame, snapshot_root: str, table: str, location: str
+    spark: SparkSession, archive: DataFrame, snapshot_root: str, table: str, location: str, run_id: str
 ) -> tables.LoadResult:
     """Count daily listing views, snapshot them and load the snapshot by date.
 
-    The snapshot is one Parquet file in a new folder named by the run's
-    epoch milliseconds. The summary table is partitioned by event date; the
+    The snapshot is one Parquet file in a new folder named by ``run_id``,
+    such as the run's start in epoch milliseconds. The summary table is partitioned by event date; the
     snapshot's dates (the null date included) replace the table's rows for
     those dates, and other dates stay, so a rerun never doubles counts.
+    Returns the rows loaded and the table's own row count.
     """
     counts = ops.daily_browse_counts(archive)
-    run_id = str(int(time.time() * 1000))
     snapshot = files.write_snapshot(counts, snapshot_root, run_id)
-    result = tables.load_parquet(
+    return tables.load_parquet(
         spark, snapshot, table, location, schemas.DAILY_BROWSE_SCHEMA,
         mode="replace_partitions", partition_by=["event_date"],
     )
-    log.info("loaded %d rows from %s; %s holds %d rows", result.rows_loaded, snapshot, table,
-             result.table_rows)
-    return result
 
 
 def browse_summary_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +322,8 @@ def browse_summary_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, run.table(ARCHIVE_TABLE), schemas.VISIT_SCHEMA, src.table_path(tables_dir, "visit_archive")
     )
     table = run.table("visits_by_day")
-    browse_summary_run(spark, archive, run.path("snapshots"), table, run.path("tables", "visits_by_day"))
+    started = str(int(time.time() * 1000))
+    browse_summary_run(spark, archive, run.path("snapshots"), table, run.path("tables", "visits_by_day"), started)
     return spark.table(table).select(*[f.name for f in schemas.DAILY_BROWSE_SCHEMA.fields])
 
 
@@ -384,3 +397,18 @@ SELECT hit_id, CAST({_PAYLOAD_SQL} AS VARCHAR) AS payload FROM u"""
 
 VISIT_EVENT_PUBLISH_SQL = f"""WITH e AS ({VISIT_EVENT_ENCODE_SQL})
 SELECT encode(payload) AS value FROM e"""
+
+
+CART_WINDOWS_UPDATE_ROWS_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+c AS (SELECT *, date_trunc('hour', timezone('UTC', broker_time)) AS delivery,
+             to_timestamp(floor(epoch(date_time) / 30) * 30) AS window_start_time
+      FROM parsed_messages WHERE pid IS NOT NULL AND date_time IS NOT NULL),
+k AS (SELECT * FROM c WHERE window_start_time + INTERVAL 30 SECOND > COALESCE(
+        (SELECT max(date_time) FROM c e WHERE e.delivery < c.delivery) - INTERVAL 2 MINUTE, TIMESTAMPTZ '1970-01-01 00:00:00+00'))
+SELECT window_start_time, window_start_time + INTERVAL 30 SECOND AS window_end_time, category, "type", state,
+       list_sort(list(pid)) AS pids_incart, count(pid) AS product_count
+FROM k GROUP BY window_start_time, category, "type", state"""
+
+CART_WINDOWS_CLOSED_ROWS_SQL = f"""SELECT w.* FROM ({CART_WINDOWS_UPDATE_ROWS_SQL}) w
+WHERE window_end_time <= (WITH {PARSED_MESSAGES_CTE} SELECT max(date_time) - INTERVAL 2 MINUTE
+                          FROM parsed_messages WHERE pid IS NOT NULL)"""

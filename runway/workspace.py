@@ -66,8 +66,9 @@ def cut_lineage(df: DataFrame, path: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class RunSpace:
-    """A fresh folder and catalog database for one job run."""
+    """A fresh folder for one job run, with a catalog database of its own if it makes tables."""
 
+    spark: SparkSession
     root: str
     database: str
 
@@ -75,15 +76,13 @@ class RunSpace:
         return "/".join([self.root, *parts])
 
     def table(self, name: str) -> str:
+        """Full name of one of the run's tables; the database is created with the first."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/warehouse'")
         return f"`{self.database}`.`{name}`"
 
 
 def new_run(spark: SparkSession, label: str) -> RunSpace:
-    """A new, empty run folder and catalog database named after ``label``."""
+    """A new run folder named after ``label``."""
     token = uuid.uuid4().hex[:12]
     root = f"{shared_dir(spark)}/runway/{label}-{token}"
-    database = f"runway_{label}_{token}".replace("-", "_")
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/warehouse'"
-    )
-    return RunSpace(root=root, database=database)
+    return RunSpace(spark, root, f"runway_{label}_{token}".replace("-", "_"))

@@ -33,6 +33,8 @@ CASES = [
     (ff.flight_report_restate, ff.FLIGHT_REPORT_RESTATE_SQL),
     (ff.flight_table_create, ff.FLIGHT_TABLE_CREATE_SQL),
     (ft.airline_delay_trend, ft.AIRLINE_DELAY_TREND_SQL),
+    (vt.cart_windows_closed_rows, vt.CART_WINDOWS_CLOSED_ROWS_SQL),
+    (vt.cart_windows_update_rows, vt.CART_WINDOWS_UPDATE_ROWS_SQL),
     (vt.daily_top_products, vt.DAILY_TOP_PRODUCTS_SQL),
     (vt.visitor_sessions, vt.VISITOR_SESSIONS_SQL),
     (vt.visit_url_parse, vt.VISIT_URL_PARSE_SQL),

@@ -106,9 +106,9 @@ def test_browse_summary_rerun_keeps_the_same_table(spark, sf001):
     archive = tables.register_external_table(spark, run.table("archive"), schemas.VISIT_SCHEMA,
                                              src.table_path(sf001, "visit_archive"))
     table = run.table("visits_by_day")
-    first = vt.browse_summary_run(spark, archive, run.path("snap"), table, run.path("t"))
+    first = vt.browse_summary_run(spark, archive, run.path("snap"), table, run.path("t"), "1")
     rows1 = sorted(map(repr, spark.table(table).collect()))
-    second = vt.browse_summary_run(spark, archive, run.path("snap"), table, run.path("t"))
+    second = vt.browse_summary_run(spark, archive, run.path("snap"), table, run.path("t"), "2")
     rows2 = sorted(map(repr, spark.table(table).collect()))
     assert rows1 == rows2
     assert first.table_rows == second.table_rows == first.rows_loaded
