@@ -63,7 +63,10 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         .option("compression", "zstd")
         .saveAsTable(name)
     )
-    return docs.sparkSession.table(name)
+    blocks = docs.sparkSession.table(name)
+    # The files stay; only the name was needed, to tell Spark about the buckets.
+    docs.sparkSession.sql(f"DROP TABLE {name}")
+    return blocks
 
 
 def range_bits(docs: DataFrame) -> int:
