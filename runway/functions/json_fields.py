@@ -65,12 +65,6 @@ def typed_field(obj: Column, key: str, kind_name: str) -> Column:
     return F.try_variant_get(obj, f"{ROOT}['{key}']", kind_name)
 
 
-
-
-
-
-
-
 def emit_once(df: DataFrame, columns: list[Column]) -> DataFrame:
     """Project ``columns`` through a one-row generator.
 
