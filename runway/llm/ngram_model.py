@@ -177,7 +177,7 @@ class Scorer:
         return np.frombuffer(b"".join(found[part] for part in wanted), "<f8")
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Log10 probability of every text under a model learned from those not held out.
 
     Tokens are the words, A-Z lower-cased, and one end per text. Returns

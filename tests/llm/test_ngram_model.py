@@ -85,6 +85,13 @@ def test_scores_equal_plain_model(spark, order):
         assert row.score == pytest.approx(plain.score(texts[row.doc_id]), rel=1e-5)
 
 
+def test_two_words_of_context_count(spark):
+    texts = ["a b c", "x b d"] * 8 + ["a b c", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 16).collect()}
+    assert scores[16] > scores[17] + 1
+
+
 def test_probabilities_add_up_to_one():
     plain = PlainModel(made_up_texts(60), 3)
     words = [w for (w,) in plain.counts[1]] + ["never seen"]
