@@ -3,8 +3,10 @@
 Three measures of every text are summarised by quantile sketches per language
 and source. Sketches merge, so partial ones are built where the rows are, and
 small groups borrow the merged sketch of their language or of the whole corpus.
-A document is rejected if a measure lies far outside the middle half of its
-group: what is normal for one source need not be normal for another.
+A document is rejected if a measure lies far from what is usual in its group:
+what is normal for one source need not be normal for another. Poor pages come
+in numbers, often as copies of each other, so copies weigh as one text and
+the spread is taken from the side of the median that poor pages leave alone.
 """
 
 from __future__ import annotations
@@ -38,11 +40,19 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[starts])
 
 
-def _repeated_words(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per text, the words that lie in a window found at least twice in that text."""
+def _repeated_words(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the words that lie in a window found at least twice in that text, and its sample.
+
+    The sample is the text's window with the smallest hash (0 without
+    windows), which copies and most near copies have in common.
+    """
     texts = text_of(starts)
     places = np.flatnonzero(windows_within(starts, REPEAT_WIDTH))
     windows = window_codes(codes, REPEAT_WIDTH)[places]
+    samples = np.zeros(len(starts) - 1, np.uint64)
+    if len(places):
+        filled, first = np.unique(texts[places], return_index=True)
+        samples[filled] = np.minimum.reduceat(scramble(windows), first)
     own = scramble(windows + texts[places].astype(np.uint64) * STEP)
     order = np.argsort(own)
     same = own[order][1:] == own[order][:-1]
@@ -52,7 +62,7 @@ def _repeated_words(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     edges = np.zeros(len(codes) + REPEAT_WIDTH + 1, np.int64)
     edges[places[twice]] += 1
     edges[places[twice] + REPEAT_WIDTH] -= 1
-    return _sums(np.cumsum(edges)[: len(codes)] > 0, starts)
+    return _sums(np.cumsum(edges)[: len(codes)] > 0, starts), samples.view(np.int64)
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
@@ -71,34 +81,35 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def count_text(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The counts named in ``COUNTS`` for each text; null texts count as empty."""
+    """The counts named in ``COUNTS`` and the sample of each text; null texts count as empty."""
     texts = pc.fill_null(texts, "")
     words, starts = split_words(texts)
-    codes = hash_strings(words)
+    repeated, samples = _repeated_words(hash_strings(words), starts)
     return {
         "n_words": np.diff(starts),
         "word_chars": _sums(pc.utf8_length(words).to_numpy(zero_copy_only=False), starts),
         "n_symbols": pc.count_substring_regex(texts, SYMBOLS).to_numpy(zero_copy_only=False).astype(np.int64),
         "n_dup_lines": _repeated_lines(texts),
-        "n_repeat_words": _repeated_words(codes, starts),
+        "n_repeat_words": repeated,
+        "sample": samples,
     }
 
 
 def _count_batch(texts: pa.Array) -> pa.Array:
-    parts = []
+    fields, parts = [*COUNTS, "sample"], []
     for piece in text_slices(pa.record_batch({"text": texts}), "text"):
         counts = count_text(piece.column("text"))
-        parts.append(pa.StructArray.from_arrays([pa.array(counts[c], pa.int64()) for c in COUNTS], COUNTS))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(c, pa.int64()) for c in COUNTS]))
+        parts.append(pa.StructArray.from_arrays([pa.array(counts[c], pa.int64()) for c in fields], fields))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(c, pa.int64()) for c in fields]))
 
 
 def text_counts(text: Column) -> Column:
-    """The counts of a text column as one struct.
+    """The counts and the sample of a text column as one struct.
 
     Declared non-deterministic so that the optimizer never copies the call
     into each expression that reads one of the counts.
     """
-    return F.arrow_udf(_count_batch, ", ".join(f"{c} long" for c in COUNTS)).asNondeterministic()(text)
+    return F.arrow_udf(_count_batch, ", ".join(f"{c} long" for c in [*COUNTS, "sample"])).asNondeterministic()(text)
 
 
 def _measures(counts: str) -> dict[str, Column]:
@@ -121,12 +132,17 @@ def group_limits(counted: DataFrame, reach: float = 4.0, min_rows: int = 100) ->
     """Lowest and highest accepted value of each measure per language and source.
 
     ``counted`` has _lang, _source and _counts. Documents failing the base
-    rules are left out of the sketches. Limits lie ``reach`` times the middle
-    half's width from the median. Groups of fewer than ``min_rows`` documents
-    use their language's sketch, or the whole corpus's if that is small too.
+    rules are left out of the sketches, and those of a group with the same
+    sample count as one text. Limits lie ``reach`` times the spread from the
+    median. The spread is twice the distance to the nearer quartile: poor
+    pages pull the other one away once they are a quarter of the texts.
+    Groups of fewer than ``min_rows`` texts use their language's sketch, or
+    the whole corpus's if that is small too.
     """
-    measured = counted.where(~base_failed("_counts")).select(
-        "_lang", "_source", *[m.alias(name) for name, m in _measures("_counts").items()]
+    measured = (
+        counted.where(~base_failed("_counts"))
+        .groupBy("_lang", "_source", F.col("_counts.sample").alias("_sample"))
+        .agg(*[F.min(m).alias(name) for name, m in _measures("_counts").items()])
     )
     groups = cut_lineage(
         measured.groupBy("_lang", "_source").agg(
@@ -144,7 +160,8 @@ def group_limits(counted: DataFrame, reach: float = 4.0, min_rows: int = 100) ->
             low, middle, high = (
                 F.when(F.col("_rows") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.5, 0.75)
             )
-            width = F.greatest(reach * (high - low), F.lit(slack))
+            spread = 2 * F.least(middle - low, high - middle)
+            width = F.greatest(reach * spread, F.lit(slack))
             columns.append(F.struct((middle - width).alias("low"), (middle + width).alias("high")).alias(name))
         keys = [c for c in ("_lang", "_source", "_of") if c in sketches.columns]
         return sketches.select(*keys, F.col("_rows").alias(f"_{level}_rows"), F.struct(*columns).alias(f"_{level}"))

@@ -63,6 +63,17 @@ def test_limits_follow_the_source(spark):
     assert keep_good_documents(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize(("n_poor", "n_copies"), [(130, 0), (20, 400)])
+def test_many_poor_pages_do_not_widen_the_limits(spark, n_poor, n_copies):
+    # Made up for the test: poor pages have symbols in every word; the copies differ in one word.
+    texts = [" ".join(made_up_words(60, seed=i)) for i in range(300)]
+    poor = [[w + "&&&&" for w in made_up_words(60, seed=1000 + i)] for i in range(n_poor)]
+    copies = [[*poor[0][: i % 60], f"&&&&{i}", *poor[0][i % 60 + 1 :]] for i in range(n_copies)]
+    texts += [" ".join(words) for words in poor + copies]
+    docs = spark.createDataFrame([(i, t, "en", "web", "x") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in judge_documents(docs).where("kept").collect()} == set(range(300))
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)
