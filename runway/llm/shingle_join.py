@@ -5,10 +5,10 @@ threshold. Sets are ordered from rare to common shingles; linked sets must
 share one of their first few. Relations between sets then save most of the
 work on the resulting index lists. Equal sets are one set. Members of a list
 are first compared with a leading set of another component only: what links to
-the leader is thereby linked to all that the leader links to, and such answers
-are taken over, not computed again. The pairs still open after that are
-compared one by one, skipping the blocks of a list whose sizes or positions
-rule out enough common shingles.
+the leader joins its component, and pairs within a component are not compared.
+The pairs still open after that are compared one by one. For these, lists are
+split into blocks by size, and a set meets only the blocks that its own size
+and the shared shingle's position in it leave room for.
 """
 
 from __future__ import annotations
@@ -108,6 +108,23 @@ def _may_link(a: Callable[[str], Column], b: Callable[[str], Column], percent: i
     return sizes & ((100 + percent) * most >= percent * (a("size") + b("size")))
 
 
+def _size_band(size: Column, percent: int) -> Column:
+    """The block of an index list that sets of this size are in; two blocks span one threshold."""
+    return F.floor(2 * F.log(size) / F.lit(float(-np.log(percent / 100))))
+
+
+def with_partner_bands(entries: DataFrame, percent: int) -> DataFrame:
+    """One row per index entry and block (column band) that may hold sets linked to the entry's.
+
+    The later a shared shingle's position, the fewer shingles are left to have
+    in common, and the smaller a linked set must be.
+    """
+    least = F.ceil(F.col("size") * percent / 100)
+    most = F.floor((100 + percent) * (F.col("size") - F.col("place")) / percent) - F.col("size")
+    bands = F.sequence(_size_band(least, percent), _size_band(most, percent))
+    return entries.where(most >= least).withColumn("band", F.explode(bands))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose similarity reaches the threshold."""
     left = sets.select(F.col("set_id").alias("a"), F.col("size").alias("_size_a"), F.col("common").alias("_a"))
@@ -166,12 +183,10 @@ def set_components(sets: DataFrame, percent: int, leader_turns: int = 3) -> Data
         if not merged:
             break
     entries, lists = open_lists(labels, leader_turns)
-    # Sizes fall into bands one threshold wide: linked sets lie in the same or in neighbouring bands.
-    band = F.floor(F.log("size") / F.lit(float(-np.log(percent / 100))))
-    rest = cut_lineage(entries.join(lists.select("shingle"), "shingle", "left_semi").withColumn("band", band))
-    near = rest.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+    rest = cut_lineage(entries.join(lists.select("shingle"), "shingle", "left_semi"))
+    blocks = rest.withColumn("band", _size_band(F.col("size"), percent))
     pairs = (
-        rest.alias("x").join(near.alias("y"), ["shingle", "band"])
+        blocks.alias("x").join(with_partner_bands(rest, percent).alias("y"), ["shingle", "band"])
         .where("x.label < y.label")
         .where(_may_link(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}"), percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from runway.llm.components import connected_components
-from runway.llm.shingle_join import join_similar, keep_one_of_each
+from runway.llm.shingle_join import join_similar, keep_one_of_each, with_partner_bands
 from tests.llm.texts import ODD_TEXTS, made_up_words, words_of
 
 
@@ -69,6 +70,22 @@ def test_join_finds_every_link(spark, width, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d in sets if want[d] == d)
 
 
+def test_late_positions_skip_blocks_of_larger_sets(spark):
+    percent, sizes = 80, range(1, 121)
+    entries = [(size, place) for size in sizes for place in range(size - -(-size * percent // 100) + 1)]
+    rows = with_partner_bands(spark.createDataFrame(entries, "size long, place long"), percent).collect()
+    met = {}
+    for r in rows:
+        met.setdefault((r.size, r.place), set()).add(r.band)
+    band = {size: int(2 * math.log(size) / -math.log(percent / 100)) for size in sizes}
+    for (size, place), other in product(entries, sizes):
+        # The shared shingle is the other set's rarest.
+        most = min(size - place, other)
+        if 100 * most >= percent * (size + other - most):
+            assert band[other] in met[size, place]
+    assert max(met[100, 0]) > max(met[100, 10]) > max(met[100, 20])
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(4, "a b c d e"), (4, "a b c d e"), (None, "a b c d e"), (None, "something else entirely here"), (9, "a b c d e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
