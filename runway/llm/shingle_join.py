@@ -25,7 +25,7 @@ from runway.llm.key_totals import REQUESTS, range_bits, read_totals, request, te
 from runway.llm.words import STEP, scramble, text_of, window_codes, windows_within, word_codes
 from runway.workspace import cut_lineage
 
-SETS = "doc_id long, n_shingles long, set_id binary, common array<long>"
+SETS = "doc_id long, text_key long, n_shingles long, set_id binary, common array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +60,14 @@ def _sum_per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: set size, set_id (equal for equal sets) and common.
+    """One row per document: text_key (a hash of the text), set size, set_id (equal for equal sets) and common.
 
     ``common`` lists the shingles that other documents have too, rarest first.
     It is left empty where the set has so many shingles of its own that it
     cannot link to any other set.
     """
     bits = range_bits(docs)
-    blocks = text_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    blocks = text_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key")))
 
     def ask(rows: pa.Table) -> pa.Table:
         keys, _ = shingle_sets(rows["text"], width)
@@ -89,6 +89,7 @@ def document_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
+                "text_key": rows["text_key"],
                 "n_shingles": pa.array(sizes),
                 "set_id": pa.array([set_ids[i : i + 16] for i in range(0, len(set_ids), 16)], pa.binary()),
                 "common": pa.ListArray.from_arrays(
@@ -210,39 +211,54 @@ def _merge(labels: DataFrame, links: DataFrame) -> tuple[DataFrame, bool]:
     return cut_lineage(merged), True
 
 
-def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
-    """Size of each document's shingle set and the component of links it belongs to.
+def _with_first(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, text_key and n_shingles of each document, and ``first``: the smallest id and text_key of its component.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id reachable
-    by links, the document's own included. Documents without words (null,
-    empty or white-space texts) have an empty set and link to nothing. Rows
-    that repeat an id count as documents of their own.
+    ``first`` is null for documents without words and where no document of the component has an id.
     """
     rows = document_sets(docs, width, percent)
     filled = rows.where("n_shingles > 0")
+    named_row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
     sets = cut_lineage(
         filled.groupBy("set_id").agg(
-            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"), F.first("common").alias("common")
+            F.min(named_row).alias("first_row"), F.first("n_shingles").alias("size"), F.first("common").alias("common")
         )
     )
     labels = set_components(sets.where(F.size("common") > 0), percent)
-    named = sets.select("set_id", "first_doc").join(labels, "set_id")
-    smallest = named.groupBy("label").agg(F.min("first_doc").alias("_smallest"))
+    named = sets.select("set_id", "first_row").join(labels, "set_id")
+    smallest = named.groupBy("label").agg(F.min("first_row").alias("_smallest"))
     linked = named.join(smallest, "label").select("set_id", "_smallest")
-    components = sets.join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("_smallest", "first_doc").alias("_component")
-    )
+    components = sets.join(linked, "set_id", "left").select("set_id", F.coalesce("_smallest", "first_row").alias("first"))
     return rows.join(components, (rows.set_id == components.set_id) & (rows.n_shingles > 0), "left").select(
-        "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles", "first"
+    )
+
+
+def join_similar(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+    """Size of each document's shingle set and the component of links it belongs to.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id reachable
+    by links, the document's own included. Documents without words (null,
+    empty or white-space texts) have an empty set and link to nothing. Rows
+    that repeat an id count as documents of their own.
+    """
+    return _with_first(docs, width, percent).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each component the smallest doc_id stays.
+    """The rows of ``docs`` without near copies: of each component the row with the smallest doc_id stays.
 
     Columns are unchanged. Documents without words and documents without an id
-    all stay; of rows that repeat both id and text, one stays.
+    all stay; of rows that repeat both id and text, one stays. Different texts
+    under one id are judged apart.
     """
-    copies = join_similar(docs, width, percent).where("component_id != doc_id").select("doc_id")
+    copies = (
+        _with_first(docs, width, percent)
+        .where("doc_id != first.doc_id or (doc_id = first.doc_id and text_key != first.text_key)")
+        .select(F.col("doc_id").alias("_copy_id"), F.col("text_key").alias("_copy_key"))
+    )
     rows = docs.withColumn("_text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_key"])
-    return rows.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    is_copy = (F.col("doc_id") == F.col("_copy_id")) & (F.col("_text_key") == F.col("_copy_key"))
+    return rows.join(copies, is_copy, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

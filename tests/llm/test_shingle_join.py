@@ -93,3 +93,10 @@ def test_repeated_rows_and_missing_ids(spark):
     assert got == sorted([(4, 2, 4), (4, 2, 4), (None, 2, 4), (9, 2, 4), (None, 1, None)], key=repr)
     assert sorted(map(repr, (r.doc_id for r in keep_one_of_each(docs).collect()))) == ["4", "None", "None"]
     assert join_similar(docs.limit(0)).collect() == []
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, "a b c d e"), (5, "a b c d e"), (5, "v w x y z"), (9, "v w x y z"), (7, "k l m n o"), (7, "K L M N O")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept) == [(1, "a b c d e"), (5, "v w x y z"), (7, "k l m n o")]
