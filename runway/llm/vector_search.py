@@ -170,9 +170,11 @@ def top_matches(
     only vectors of equal size are compared. Returns query_id, rank (from 1),
     vec_id and score. Ties go to the smaller vec_id, candidates with the
     query's own id are left out, and a query with fewer than ``k`` candidates
-    gets all of them. Products are exact for whole components whose products
-    sum to less than 2**53.
+    gets all of them. Repeated queries are answered once; different vectors
+    under one query id share its ``k`` ranks. Products are exact for whole
+    components whose products sum to less than 2**53.
     """
+    queries = queries.dropDuplicates(["vec_id", "vector"])
     no_floor = F.lit(float("-inf")).alias("floor")
     shards = max(1, -(-candidates.count() // shard_rows))
     groups = max(1, -(-queries.count() // query_rows))
