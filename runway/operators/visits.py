@@ -95,7 +95,8 @@ def replayed_cart_windows(visits: DataFrame, delay_seconds: int = 120, only_clos
     ``visits`` has ``broker_time``; the messages of one UTC hour of it form one
     delivery. The watermark during a delivery is the greatest cart time of all
     earlier deliveries minus the delay, and a visit whose window has ended by
-    then is dropped. With ``only_closed``, windows that the last watermark has
+    then is dropped. Visits without a ``broker_time`` count as in time and move
+    no watermark. With ``only_closed``, windows that the last watermark has
     not passed are left out. A backfill, or a check of what the continuous
     job wrote, thus needs one pass instead of one micro-batch per hour.
     """
@@ -103,7 +104,8 @@ def replayed_cart_windows(visits: DataFrame, delay_seconds: int = 120, only_clos
     carts = cut_lineage(
         cart_events(visits).where(F.col("date_time").isNotNull()).select("date_time", "pid", *CART_KEYS, hour.alias("delivery"))
     )
-    latest = carts.groupBy(F.col("delivery").alias("_delivery")).agg(F.max("date_time").alias("latest"))
+    delivered = carts.where("delivery is not null")
+    latest = delivered.groupBy(F.col("delivery").alias("_delivery")).agg(F.max("date_time").alias("latest"))
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
     # One row per hour of the stream.
     earlier = Window.orderBy("_delivery").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,7 +113,9 @@ def replayed_cart_windows(visits: DataFrame, delay_seconds: int = 120, only_clos
     window_end = F.window("date_time", CART_WINDOW)["end"]
     in_time = F.coalesce(F.col("window_end") > F.col("watermark"), F.lit(True))
     kept = (
-        carts.withColumn("window_end", window_end).join(F.broadcast(marks), F.col("delivery") == F.col("_delivery")).where(in_time)
+        carts.withColumn("window_end", window_end)
+        .join(F.broadcast(marks), F.col("delivery") == F.col("_delivery"), "left")
+        .where(in_time)
     )
     windows = cart_windows(kept.select("date_time", "pid", *CART_KEYS))
     if not only_closed:

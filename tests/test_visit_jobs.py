@@ -39,6 +39,18 @@ def test_late_visits_hand_made(spark):
     assert got == {3, 5}
 
 
+def test_replayed_windows_keep_visits_without_broker_time(spark):
+    rows = [("10:00:05", "10:01", 1), ("12:00:05", None, 2), ("11:00:05", "11:01", 3), ("10:30:00", "12:01", 4)]
+    day = "2021-02-13 "
+    visits = spark.createDataFrame(
+        [(day + t, broker and day + broker, pid, "c", "t", "s") for t, broker, pid in rows],
+        "date_time string, broker_time string, pid int, category string, type string, state string",
+    ).withColumns({c: F.col(c).cast("timestamp") for c in ("date_time", "broker_time")})
+    got = ops.replayed_cart_windows(visits).collect()
+    # The last visit is late; the one without a broker time does not make the third late.
+    assert sorted(r.pids_incart for r in got) == [[1], [2], [3]]
+
+
 def test_cart_windows_history_matches_brute_force(spark, sf001):
     archive = src.visit_archive(spark, sf001).collect()
     groups = collections.defaultdict(list)
