@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm import (
-    ngram_model, packing, pseudonyms, quality_model, quality_rules, sharding, shingle_join, source_mix, token_index,
-    vector_search,
+    bisector_clusters, ngram_model, packing, pseudonyms, quality_model, quality_rules, sharding, shingle_join,
+    sketch_dedup, source_mix, token_index, vector_search,
 )
 from runway.sources.tables_dir import read_table
 
@@ -83,3 +83,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from six sevenths of them."""
     return ngram_model.score_texts(read_table(spark, tables_dir, "documents"), held_out=_fold(7) == 2)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies and whether it is the one to keep."""
+    return sketch_dedup.find_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components among 40, after five rounds."""
+    vectors = vector_search.whole_vectors(read_table(spark, tables_dir, "embeddings")).where("size = 64")
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return (
+        bisector_clusters.cluster_vectors(vectors, k=40, rounds=5, seed=2)
+        .withColumn("centroid_sha256", F.sha2(centroid, 256))
+        .drop("centroid")
+    )
