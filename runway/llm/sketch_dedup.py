@@ -9,7 +9,8 @@ wrong candidates. The rest are compared on their full shingle sets.
 
 Only the rarest retained values need lists: if at least m of k values are
 shared, one of the k - m + 1 rarest is. A passage that many documents quote
-therefore makes no long lists.
+therefore makes no long lists. The number of shingles that a set has alone
+bounds what it can share, which rules out most variants of one template.
 """
 
 from __future__ import annotations
@@ -98,6 +99,21 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return cut_lineage(texts.select("text").mapInArrow(read, FULL_SETS))
 
 
+def linkable(index: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The list entries of sets that other listed sets have enough shingles in common with.
+
+    Adds ``common``, the number of a set's shingles that any other listed set has.
+    """
+    listed = full.join(index.select("set_id").distinct(), "set_id", "left_semi")
+    holders = listed.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id")).where("holders = 1")
+    counted = index.join(alone.groupBy("set_id").agg(F.count("*").alias("_alone")), "set_id", "left")
+    common = F.col("n_shingles") - F.coalesce("_alone", F.lit(0))
+    return cut_lineage(
+        counted.withColumn("common", common).where(100 * common >= percent * F.col("n_shingles")).drop("_alone")
+    )
+
+
 def _looked_up(length: Column, percent: int) -> Column:
     """How many of a sketch's rarest values to look at so that every linked sketch shares one.
 
@@ -109,10 +125,7 @@ def _looked_up(length: Column, percent: int) -> Column:
 
 
 def rare_value_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """The inverted lists: one row per set and looked-up value that other sets have retained too.
-
-    ``own`` is the number of values in the set's sketch that no other set has.
-    """
+    """The inverted lists: one row per set and looked-up value that other sets have retained too."""
     values = cut_lineage(sets.select("set_id", F.explode("sketch").alias("value")))
     holders = cut_lineage(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"))
     shared = (
@@ -124,7 +137,7 @@ def rare_value_lists(sets: DataFrame, percent: int) -> DataFrame:
     )
     rarest = F.slice("shared", 1, F.greatest(_looked_up(F.col("length"), percent) - F.col("own"), F.lit(0)).cast("int"))
     return cut_lineage(
-        shared.select("set_id", "n_shingles", "own", F.explode(rarest.getField("value")).alias("value"))
+        shared.select("set_id", "n_shingles", F.explode(rarest.getField("value")).alias("value"))
     )
 
 
@@ -161,6 +174,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, lead
     index = rare_value_lists(sets, percent)
     wanted = sets.join(index.select("set_id").distinct(), "set_id", "left_semi")
     full = full_sets(docs, wanted, width)
+    index = linkable(index, full, percent)
     links: list[DataFrame] = []
     roots = None
     for turn in range(leader_turns + 1):
@@ -170,20 +184,26 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, lead
             named = roots.toDF("set_id", "_root")
             entries = index.join(named, "set_id", "left").select(index["*"], F.coalesce("_root", "set_id").alias("label"))
         entries = cut_lineage(entries)
-        # The set with fewest values of its own is what a group was copied from, if that is there.
-        rank = F.col("own") if turn == 0 else F.xxhash64("set_id", F.lit(turn))
-        lead = F.min(F.struct(rank.alias("rank"), "set_id", "n_shingles", "label"))
+        # The set with fewest shingles of its own is what a group was copied from, if that is there.
+        rank = F.col("n_shingles") - F.col("common") if turn == 0 else F.xxhash64("set_id", F.lit(turn))
+        lead = F.min(F.struct(rank.alias("rank"), "set_id", "n_shingles", "common", "label"))
         lists = entries.groupBy("value").agg(lead.alias("lead"), F.min("label").alias("_low"), F.max("label").alias("_high"))
         lists = cut_lineage(lists.where("_low != _high").select("value", "lead"))
         if lists.isEmpty():
             break
-        near = 100 * F.least("n_shingles", "lead.n_shingles") >= percent * F.greatest("n_shingles", "lead.n_shingles")
+        # Two sets share no more shingles than either has in common with any set.
+        most = F.least("common", "lead.common")
+        near = 100 * most >= percent * (F.col("n_shingles") + F.col("lead.n_shingles") - most)
         if turn < leader_turns:
             met = join_per_key(entries, lists, "value")
         else:
-            still_open = entries.join(lists.select("value"), "value", "left_semi")
-            other = still_open.select("value", F.struct("set_id", "n_shingles", "label").alias("lead"))
-            met = still_open.join(other, "value").where("label < lead.label")
+            still_open = linkable(entries.join(lists.select("value"), "value", "left_semi").drop("common"), full, percent)
+            listed = still_open.groupBy("set_id").agg(F.collect_list("value").alias("values"))
+            still_open = cut_lineage(still_open.join(listed, "set_id"))
+            other = still_open.select("value", F.struct("set_id", "n_shingles", "common", "label", "values").alias("lead"))
+            # Each pair is met once, in the list of the smallest value that both are listed under.
+            first = F.array_min(F.array_intersect("values", "lead.values")) == F.col("value")
+            met = still_open.join(other, "value").where("label < lead.label").where(first)
         pairs = met.where((F.col("label") != F.col("lead.label")) & near)
         pairs = pairs.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
         links.append(_verified(_estimated(pairs, sets, percent), full, percent))
