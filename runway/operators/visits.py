@@ -89,6 +89,34 @@ def cart_windows(visits: DataFrame, size: str = CART_WINDOW, watermark: str | No
     )
 
 
+def delivered_carts(visits: DataFrame) -> DataFrame:
+    """Cart visits with a time and ``delivery``, the UTC hour of ``broker_time`` in hours since 1970; written once."""
+    hour = F.floor(F.unix_seconds("broker_time") / 3600)
+    carts = cart_events(visits).where(F.col("date_time").isNotNull())
+    return cut_lineage(carts.select("date_time", "pid", *CART_KEYS, hour.alias("delivery")))
+
+
+def delivery_watermarks(carts: DataFrame, delay_seconds: int) -> DataFrame:
+    """The watermark during and after each delivery: the greatest cart time so far minus the delay.
+
+    One row per hour of the stream: _delivery, watermark (null for the first) and reached.
+    """
+    latest = carts.where("delivery is not null").groupBy(F.col("delivery").alias("_delivery"))
+    so_far = Window.orderBy("_delivery").rowsBetween(Window.unboundedPreceding, 0)
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    reached = latest.agg(F.max("date_time").alias("latest")).select(
+        "_delivery", (F.max("latest").over(so_far) - delay).alias("reached")
+    )
+    return reached.withColumn("watermark", F.lag("reached").over(Window.orderBy("_delivery")))
+
+
+def _windows_in_time(carts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Cart windows without the visits that came after their window had closed."""
+    in_time = F.coalesce(F.window("date_time", CART_WINDOW)["end"] > F.col("watermark"), F.lit(True))
+    kept = carts.join(F.broadcast(marks), F.col("delivery") == F.col("_delivery"), "left").where(in_time)
+    return cart_windows(kept.select("date_time", "pid", *CART_KEYS))
+
+
 def replayed_cart_windows(visits: DataFrame, delay_seconds: int = 120, only_closed: bool = False) -> DataFrame:
     """Cart windows as a stream with a watermark keeps them, recomputed from landed messages.
 
@@ -100,30 +128,31 @@ def replayed_cart_windows(visits: DataFrame, delay_seconds: int = 120, only_clos
     not passed are left out. A backfill, or a check of what the continuous
     job wrote, thus needs one pass instead of one micro-batch per hour.
     """
-    hour = F.floor(F.unix_seconds("broker_time") / 3600)
-    carts = cut_lineage(
-        cart_events(visits).where(F.col("date_time").isNotNull()).select("date_time", "pid", *CART_KEYS, hour.alias("delivery"))
-    )
-    delivered = carts.where("delivery is not null")
-    latest = delivered.groupBy(F.col("delivery").alias("_delivery")).agg(F.max("date_time").alias("latest"))
-    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
-    # One row per hour of the stream.
-    earlier = Window.orderBy("_delivery").rowsBetween(Window.unboundedPreceding, -1)
-    marks = latest.select("_delivery", (F.max("latest").over(earlier) - delay).alias("watermark"))
-    window_end = F.window("date_time", CART_WINDOW)["end"]
-    in_time = F.coalesce(F.col("window_end") > F.col("watermark"), F.lit(True))
-    kept = (
-        carts.withColumn("window_end", window_end)
-        .join(F.broadcast(marks), F.col("delivery") == F.col("_delivery"), "left")
-        .where(in_time)
-    )
-    windows = cart_windows(kept.select("date_time", "pid", *CART_KEYS))
+    carts = delivered_carts(visits)
+    windows = _windows_in_time(carts, delivery_watermarks(carts, delay_seconds))
     if not only_closed:
         return windows
-    last = carts.agg((F.max("date_time") - delay).alias("last_mark"))
+    last = carts.agg((F.max("date_time") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("last_mark"))
     return windows.join(F.broadcast(last), F.col("window_end_time") <= F.col("last_mark")).drop("last_mark")
 
 
+def closed_windows_by_delivery(visits: DataFrame, delay_seconds: int = 120) -> DataFrame:
+    """The closed windows of ``replayed_cart_windows`` with ``closed_by``, the hour of the delivery that closed them.
+
+    That is the first delivery after which the watermark had reached the
+    window's end.
+    """
+    carts = delivered_carts(visits)
+    marks = cut_lineage(delivery_watermarks(carts, delay_seconds))
+    rises = marks.where("watermark is null or reached > watermark").select(
+        F.timestamp_seconds(F.col("_delivery") * 3600).alias("closed_by"), "watermark", "reached"
+    )
+    passed = (F.col("window_end_time") <= F.col("reached")) & (
+        F.col("watermark").isNull() | (F.col("window_end_time") > F.col("watermark"))
+    )
+    return _windows_in_time(carts, marks).join(F.broadcast(rises), passed).drop("watermark", "reached")
+
+
 def running_cart_counts(visits: DataFrame) -> DataFrame:
     """Number of add-to-cart visits per category, type and region, no window."""
     return cart_events(visits).groupBy(*CART_KEYS).agg(F.count(F.lit(1)).alias("count"))
@@ -221,6 +250,54 @@ def visitor_sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
+# Sketches of 2^14 counters: counts are within 0.7% for two dates in three, and 5% is never reached in practice.
+SKETCH_BITS = 14
+
+
+def daily_visitor_sketches(visits: DataFrame) -> DataFrame:
+    """One distinct-count sketch of fixed size per UTC date: event_date and visitors."""
+    known = with_event_date(visits.where(F.col("ip_address").isNotNull() & F.col("date_time").isNotNull()))
+    return known.groupBy("event_date").agg(F.hll_sketch_agg("ip_address", SKETCH_BITS).alias("visitors"))
+
+
+def visitors_between(sketches: DataFrame) -> DataFrame:
+    """Different visitors between any two dates of ``daily_visitor_sketches``: from_date, to_date and visitors.
+
+    Sketches of 2, 4, 8, ... neighbouring dates are merged step by step. Any
+    range is covered by two of these, which may overlap: a visitor in both
+    still counts once. So each range costs one merge, however long it is.
+    """
+    # One row per date of the history.
+    numbered = sketches.withColumn("first", F.row_number().over(Window.orderBy("event_date")))
+    dates = cut_lineage(numbered)
+    history = dates.count()
+    runs = [dates.select("first", "visitors", F.lit(1).alias("length"))]
+    while 2 ** len(runs) <= history:
+        half = runs[-1]
+        second = half.select((F.col("first") - 2 ** (len(runs) - 1)).alias("first"), F.col("visitors").alias("_second"))
+        merged = half.join(second, "first").select(
+            "first", F.hll_union("visitors", "_second").alias("visitors"), F.lit(2 ** len(runs)).alias("length")
+        )
+        runs.append(cut_lineage(merged))
+    blocks = runs[0]
+    for longer in runs[1:]:
+        blocks = blocks.union(longer)
+    start = dates.select(F.col("event_date").alias("from_date"), F.col("first").alias("_from"))
+    end = dates.select(F.col("event_date").alias("to_date"), F.col("first").alias("_to"))
+    # The largest power of two that fits into the range.
+    days = F.greatest(F.col("_to") - F.col("_from") + 1, F.lit(1))
+    length = F.call_function("shiftleft", F.lit(1), F.length(F.bin(days)) - 1)
+    ranges = start.join(end, F.col("_from") <= F.col("_to")).withColumn("length", length)
+    left = blocks.select(F.col("first").alias("_from"), "length", F.col("visitors").alias("_left"))
+    right = blocks.select(F.col("first").alias("_begin"), "length", F.col("visitors").alias("_right"))
+    return (
+        ranges.withColumn("_begin", F.col("_to") - F.col("length") + 1)
+        .join(left, ["_from", "length"])
+        .join(right, ["_begin", "length"])
+        .select("from_date", "to_date", F.hll_sketch_estimate(F.hll_union("_left", "_right")).cast("double").alias("visitors"))
+    )
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows of ``df`` (not a top-k), for a quick look."""
     return df.limit(n)

@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -275,7 +275,7 @@ def export_run_reports(reports: DataFrame, report: str, root: str) -> str:
 
 
 # Grouping keys of each report beyond run date and flight date.
-_REPORT_KEYS = {
+REPORT_KEYS = {
     "delay_by_airline": ["airline_code"],
     "delay_by_route": ["source_airport", "destination_airport"],
     "delay_by_distance": ["distance_category"],
@@ -286,11 +286,16 @@ _ALL_KEYS = ["run_date", "flight_date", "airline_code", "source_airport", "desti
 
 def _set_id(report: str) -> int:
     """``grouping_id()`` of a report's grouping set: one bit per key it leaves out."""
-    used = {"run_date", "flight_date", *_REPORT_KEYS[report]}
+    used = {"run_date", "flight_date", *REPORT_KEYS[report]}
     n = len(_ALL_KEYS)
     return sum(1 << (n - 1 - i) for i, k in enumerate(_ALL_KEYS) if k not in used)
 
 
+def report_of_set(grouping_id: Column) -> Column:
+    """The report that a ``grouping_id()`` over a file or run and the flight date and keys stands for."""
+    return F.element_at(F.create_map(*[F.lit(v) for r in REPORTS for v in (_set_id(r), r)]), grouping_id.cast("int"))
+
+
 def all_reports_of_all_runs(lines: DataFrame) -> DataFrame:
     """The three reports of every run in one aggregation over grouping sets.
 
@@ -303,7 +308,7 @@ def all_reports_of_all_runs(lines: DataFrame) -> DataFrame:
     flights = parsed.withColumn("run_date", _run_date_of()).withColumn(
         "distance_category", ops.distance_category("distance")
     )
-    sets = [["run_date", "flight_date", *_REPORT_KEYS[r]] for r in REPORTS]
+    sets = [["run_date", "flight_date", *REPORT_KEYS[r]] for r in REPORTS]
     measures = [ops.mean2(src_col).alias(name) for name, src_col in ops.DELAY_MEASURES.items()]
     return flights.groupingSets(sets, *_ALL_KEYS).agg(*measures, F.grouping_id().alias("report_set"))
 
@@ -508,10 +513,9 @@ def restated_reports(lines: DataFrame) -> DataFrame:
     keys = [k for k in _ALL_KEYS if k != "run_date"]
     delays = ["arrival_delay", "departure_delay"]
     sums = [f(d).alias(f"{d}_{name}") for d in delays for name, f in (("sum", F.sum), ("count", F.count))]
-    sets = [["file_name", "flight_date", *_REPORT_KEYS[r]] for r in REPORTS]
+    sets = [["file_name", "flight_date", *REPORT_KEYS[r]] for r in REPORTS]
     by_file = flights.groupingSets(sets, "file_name", *keys).agg(F.grouping_id().alias("report_set"), *sums)
-    # grouping_id has one bit per key, the first key highest; file_name stands where run_date does.
-    report = F.element_at(F.create_map(*[F.lit(v) for r in REPORTS for v in (_set_id(r), r)]), F.col("report_set").cast("int"))
+    report = report_of_set(F.col("report_set"))
     parts = [f"{d}_{name}" for d in delays for name in ("sum", "count")]
     groups = by_file.groupBy(report.alias("report"), *keys).agg(
         F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"),
@@ -525,7 +529,7 @@ def restate_reports(lines: DataFrame, run: RunSpace) -> dict[str, str]:
     """Fill three tables with the restated reports, one row per group; a rerun replaces them."""
     spark, rows, names = lines.sparkSession, cut_lineage(restated_reports(lines)), {}
     for report in REPORTS:
-        own = ["flight_date", *_REPORT_KEYS[report], "first_file", "last_file", *RESTATED]
+        own = ["flight_date", *REPORT_KEYS[report], "first_file", "last_file", *RESTATED]
         mine = rows.where(F.col("report") == report).select(*own)
         names[report] = run.table(f"restated_{report}")
         tables.create_table(spark, names[report], mine.schema, run.path("tables", f"restated_{report}"), ["flight_date"])
@@ -587,15 +591,15 @@ _FLIGHT_COLS = ", ".join(schemas.FLIGHT_COLUMNS)
 _RUN_DATE = "CAST(regexp_extract(file_name, '^([0-9]{4}-[0-9]{2}-[0-9]{2})[.]json$', 1) AS DATE)"
 
 
-def _mean2(x: str) -> str:
+def mean2_sql(x: str) -> str:
     return (
         f"CASE WHEN count({x}) > 0 THEN CAST(sign(sum({x})) * "
         f"((200 * abs(sum({x})) + count({x})) // (2 * count({x}))) AS DOUBLE) / 100 END"
     )
 
 
-_MEASURES_SQL = f"{_mean2('arrival_delay')} AS avg_arrival_delay, {_mean2('departure_delay')} AS avg_departure_delay"
-_BAND_SQL = (
+_MEASURES_SQL = f"{mean2_sql('arrival_delay')} AS avg_arrival_delay, {mean2_sql('departure_delay')} AS avg_departure_delay"
+BAND_SQL = (
     "CASE WHEN distance BETWEEN 0 AND 5000 AND (distance <= 500 OR distance >= "
     "(CAST(ceil(distance / 500) AS INTEGER) - 1) * 500 + 1) "
     "THEN CAST(greatest(1, ceil(distance / 500)) AS INTEGER) END"
@@ -630,7 +634,7 @@ SELECT file_name,
 FROM per_file, first_bad"""
 
 _RUN_REPORT_GROUPS = f"""
-flights AS (SELECT *, {_RUN_DATE} AS run_date, {_BAND_SQL} AS distance_category
+flights AS (SELECT *, {_RUN_DATE} AS run_date, {BAND_SQL} AS distance_category
             FROM parsed_lines WHERE verdict <> 'malformed'),
 reports AS (
   SELECT run_date, 'delay_by_airline' AS report, flight_date FROM flights
@@ -658,17 +662,17 @@ GROUP BY run_date, flight_date, source_airport, destination_airport"""
 
 
 def _restated_sql(report: str) -> str:
-    own = ", ".join(["flight_date", *_REPORT_KEYS[report]])
+    own = ", ".join(["flight_date", *REPORT_KEYS[report]])
     keys = ", ".join(k if k in own else f"NULL AS {k}" for k in _ALL_KEYS if k != "run_date")
     first = "CASE WHEN file_name = first_file THEN {} END"
-    means = [_mean2(e.format(d)) for e in (first, "{}") for d in ("arrival_delay", "departure_delay")]
+    means = [mean2_sql(e.format(d)) for e in (first, "{}") for d in ("arrival_delay", "departure_delay")]
     return f"""SELECT '{report}' AS report, {keys}, first_file, max(file_name) AS last_file,
   {", ".join(f"{m} AS {n}" for m, n in zip(means, RESTATED))}
 FROM (SELECT *, min(file_name) OVER (PARTITION BY {own}) AS first_file FROM banded) GROUP BY {own}, first_file"""
 
 
 FLIGHT_REPORT_RESTATE_SQL = f"""WITH {PARSED_LINES_CTE},
-banded AS (SELECT *, {_BAND_SQL} AS distance_category FROM parsed_lines WHERE verdict <> 'malformed')
+banded AS (SELECT *, {BAND_SQL} AS distance_category FROM parsed_lines WHERE verdict <> 'malformed')
 {" UNION ALL ".join(_restated_sql(r) for r in REPORTS)}"""
 
 _REFUSED_SQL = " UNION ALL ".join(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runway.operators import flights as ops
+from runway.operators.knock_on import knock_on_delays as late_arrivals_before
 from runway.sources import tables_dir as src
 
 
@@ -117,3 +118,26 @@ SELECT *, CASE WHEN week_avg_delay IS NOT NULL THEN CAST(1 + (
        ) AS INTEGER) END AS delay_rank
 FROM weeks w
 """
+
+
+def knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every late departure with the late arrivals at its airport in the two hours before it."""
+    return late_arrivals_before(src.flight_rows(spark, tables_dir))
+
+
+KNOCK_ON_DELAYS_SQL = """
+WITH c AS (SELECT *, CASE WHEN departure_time BETWEEN 0 AND 2359 AND departure_time % 100 < 60
+                          THEN departure_time // 100 * 60 + departure_time % 100 END AS dep,
+                  CASE WHEN arrival_time BETWEEN 0 AND 2359 AND arrival_time % 100 < 60
+                       THEN arrival_time // 100 * 60 + arrival_time % 100 END AS arr,
+                  date_diff('day', DATE '1970-01-01', flight_date) * 1440 + departure_delay AS base
+           FROM flight_rows),
+t AS (SELECT *, base + ((dep - base) % 1440 + 1440) % 1440 AS departs FROM c WHERE dep IS NOT NULL AND base IS NOT NULL),
+a AS (SELECT destination_airport, arrival_delay, departs + ((arr - departs) % 1440 + 1440) % 1440 AS arrives
+      FROM t WHERE arrival_delay > 0),
+d AS (SELECT row_number() OVER () AS n, * FROM t WHERE departure_delay > 0)
+SELECT any_value(id) AS id, any_value(flight_date) AS flight_date, any_value(source_airport) AS source_airport,
+       any_value(d.departure_delay) AS departure_delay, count(a.arrival_delay) AS late_arrivals,
+       max(a.arrival_delay) AS largest_arrival_delay
+FROM d LEFT JOIN a ON a.destination_airport = d.source_airport AND arrives BETWEEN departs - 120 AND departs GROUP BY n
+"""

@@ -76,7 +76,7 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_event_publish(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Publish every request as a visit message; the messages read back as bytes."""
-    target = folder or new_run(spark, "publish").path("topic", "user_browsing_logs")
+    target = folder or new_run(spark, "publish").path("topic", "visits")
     publish_to_folder(visit_event_encode(spark, tables_dir), target)
     return read_published(spark, target)
 
@@ -241,19 +241,20 @@ SELECT 2, CAST(COUNT(*) AS BIGINT), CAST(2 * COUNT(*) AS BIGINT) FROM visit_arch
 # ------------------------------------------------------------ window replays
 
 
-def _timed_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timed_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cart windows need of each message, with the time the broker received it."""
     messages = src.visit_messages(spark, tables_dir).select("broker_time", "payload")
     return parse_visit_payload(messages, columns=["date_time", "category", "type", "state", "pid"])
 
 
 def cart_windows_closed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cart windows that a 2-minute watermark has closed after all hourly deliveries."""
-    return ops.replayed_cart_windows(_timed_carts(spark, tables_dir), only_closed=True)
+    return ops.replayed_cart_windows(timed_carts(spark, tables_dir), only_closed=True)
 
 
 def cart_windows_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last version of every cart window after all hourly deliveries, late visits dropped."""
-    return ops.replayed_cart_windows(_timed_carts(spark, tables_dir))
+    return ops.replayed_cart_windows(timed_carts(spark, tables_dir))
 
 
 # ----------------------------------------------------------- visitor reports
@@ -293,6 +294,22 @@ FROM f GROUP BY ip_address, session, first_cart
 """
 
 
+def store_visitor_sketches(visits: DataFrame, table: str, location: str) -> DataFrame:
+    """Store one visitor sketch per date of ``visits``, replacing those dates only; the whole table."""
+    spark, sketches = visits.sparkSession, ops.daily_visitor_sketches(visits)
+    if not tables.table_exists(spark, table):
+        tables.create_table(spark, table, sketches.schema, location, ["event_date"])
+    tables.load(sketches, table, mode="replace_partitions")
+    return spark.table(table)
+
+
+def visitors_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different visitors between any two dates of the archive, from one stored sketch per date."""
+    run = new_run(spark, "visitor-sketches")
+    archive = src.visit_archive(spark, tables_dir)
+    return ops.visitors_between(store_visitor_sketches(archive, run.table("daily_visitors"), run.path("tables", "daily_visitors")))
+
+
 # ------------------------------------------------------------ browse summary
 
 

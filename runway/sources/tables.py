@@ -27,6 +27,9 @@ from runway import schemas
 from runway.session import session_conf
 from runway.sources.files import AVRO
 
+# Table property that names the columns taking no nulls; Spark itself does not check them for files.
+REQUIRED = "required_columns"
+
 LOAD_MODES = ("append", "overwrite", "replace_partitions")
 
 
@@ -42,15 +45,21 @@ def create_table(
     partition_by: list[str] | tuple[str, ...] = (),
     fmt: str = "parquet",
 ) -> None:
-    """Create a table at ``location`` unless it exists; partition columns go last."""
+    """Create a table at ``location`` unless it exists; partition columns go last.
+
+    Columns that the schema declares not nullable are required: ``write_table``
+    refuses rows with a null in one.
+    """
     parts = list(partition_by)
     data = [f for f in schema.fields if f.name not in parts]
     keys = [schema[p] for p in parts]
     columns = schemas.ddl(T.StructType(data + keys))
     partitioned = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+    required = ",".join(f.name for f in schema.fields if not f.nullable)
+    properties = f" TBLPROPERTIES ('{REQUIRED}' = '{required}')" if required else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {fmt}{partitioned} "
-        f"LOCATION '{location}'"
+        f"LOCATION '{location}'{properties}"
     )
 
 
@@ -98,6 +107,21 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def required_columns(spark: SparkSession, table: str) -> list[str]:
+    """Columns of a catalog table that take no nulls."""
+    properties = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return properties[REQUIRED].split(",") if REQUIRED in properties else []
+
+
+def _checked(df: DataFrame, table: str, required: list[str]) -> DataFrame:
+    """``df``, failing when it is computed if a required column holds a null."""
+    columns = {
+        c: F.coalesce(c, F.raise_error(F.lit(f"null in required column {c} of {table}")).cast(df.schema[c].dataType))
+        for c in required
+    }
+    return df.withColumns(columns) if columns else df
+
+
 def clustered_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
@@ -114,13 +138,19 @@ def write_table(
 ) -> None:
     """Write ``df`` into an existing table by column name, in one of ``LOAD_MODES``.
 
-    With ``observation``, the rows written are counted on the write itself.
+    With ``observation``, the rows written are counted on the write itself. A
+    null in a required column fails the write and leaves the table unchanged.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
     spark = df.sparkSession
     target = spark.table(table).schema
-    aligned = clustered_for_write(_aligned(df, target), partition_columns(spark, table))
+    required = required_columns(spark, table)
+    rows = _aligned(df, target)
+    if mode == "overwrite" and required:
+        # Overwriting removes the old rows first, so the new ones are checked before that.
+        _checked(rows.select(*required), table, required).write.format("noop").mode("overwrite").save()
+    aligned = clustered_for_write(_checked(rows, table, required), partition_columns(spark, table))
     if observation is not None:
         aligned = aligned.observe(observation, F.count(F.lit(1)).alias("rows"))
     if mode == "append":

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runway import schemas
-from runway.functions.visits import parse_visit_payload
+from runway.functions.visits import is_json_object_payload, parse_visit_payload
 from runway.operators import visits as ops
 from runway.plans.visit_tables import PARSED_MESSAGES_CTE
+from runway.session import session_conf
 from runway.sources import tables
 from runway.sources import tables_dir as src
 from runway.sources.files import AVRO
@@ -61,6 +62,62 @@ def visit_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.VISIT_SCHEMA).parquet(archive)
 
 
+# Keys of past messages outgrow memory, so this store keeps them on disk.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
+
+def start_clean_archive(
+    messages: DataFrame, archive: str, quarantine: str, checkpoint: str, trigger: str | None = "60 seconds"
+) -> list[StreamingQuery]:
+    """Archive each visit once, by event date, and keep malformed messages in a quarantine.
+
+    Messages with the same payload, byte for byte, are one visit delivered
+    again. The stream's state holds every payload with the times of its first
+    and its latest batch; a payload whose first batch is the current one is
+    new, and its smallest msg_id is archived. A batch that is repeated after a
+    failure finds the same state and replaces its own files.
+    """
+    is_visit = is_json_object_payload(F.col("payload"))
+    timed = messages.where(is_visit).withColumn("batch", F.current_timestamp())
+    visits = timed.groupBy("payload").agg(
+        F.min("msg_id").alias("msg_id"), F.min("batch").alias("first_batch"), F.max("batch").alias("latest_batch")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = parse_visit_payload(batch.where("first_batch = latest_batch").select("msg_id", "payload"))
+        dated = tables.clustered_for_write(ops.with_event_date(new), ["event_date"])
+        dated.write.mode("overwrite").partitionBy("event_date").parquet(f"{archive}/batch_id={batch_id}")
+
+    with session_conf(messages.sparkSession, ON_DISK_STATE):
+        kept = sinks.for_each_batch(visits, write, f"{checkpoint}/archive", "update", trigger)
+    rejected = sinks.archive_events(messages.where(~is_visit), quarantine, f"{checkpoint}/quarantine", trigger)
+    return [kept, rejected]
+
+
+CLEAN_ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()), *schemas.VISIT_SCHEMA.fields, T.StructField("event_date", T.DateType())
+])
+
+
+def run_clean_archive(spark: SparkSession, messages: DataFrame, run: RunSpace) -> tuple[DataFrame, DataFrame]:
+    """Process what has arrived; the archive and the quarantine of the run so far."""
+    archive, quarantine = run.path("clean_archive"), run.path("quarantine")
+    for query in start_clean_archive(messages, archive, quarantine, run.path("checkpoints", "clean"), sinks.AVAILABLE_NOW):
+        _finish(query)
+    stored = T.StructType([*CLEAN_ARCHIVE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    visits = spark.read.schema(stored).parquet(archive).select(*CLEAN_ARCHIVE_SCHEMA.names)
+    return visits, spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(quarantine)
+
+
+def visit_dedup_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct visit of the message stream once, from an archive partitioned by event date."""
+    run = new_run(spark, "clean-archive")
+    return run_clean_archive(spark, src.message_stream(spark, tables_dir), run)[0]
+
+
 def start_batch_preview(
     messages: DataFrame, checkpoint: str, trigger: str | None = "60 seconds", rows: int = 10
 ) -> StreamingQuery:
@@ -221,7 +278,7 @@ def start_load_on_arrival(
     the Parquet sink commits each batch once, so a restart or a file
     reported twice adds no rows.
     """
-    arrivals = spark.readStream.format(fmt).schema(schema).load(folder)
+    arrivals = spark.readStream.format(fmt).schema(schema).load(folder).select(*schema.names)
     writer = (
         arrivals.writeStream.format("parquet")
         .outputMode("append")
@@ -232,7 +289,8 @@ def start_load_on_arrival(
 
 
 def load_arrived_files(
-    spark: SparkSession, folder: str, run: RunSpace, table: str = "visits_by_categories"
+    spark: SparkSession, folder: str, run: RunSpace, table: str = "visits_by_categories",
+    schema: T.StructType = schemas.CART_WINDOW_SCHEMA,
 ) -> tables.LoadResult:
     """Load every file that has newly arrived in ``folder`` into a catalog table of the run.
 
@@ -241,9 +299,9 @@ def load_arrived_files(
     """
     location, name = run.path("tables", table), run.table(table)
     before = tables.table_row_count(spark, name) if tables.table_exists(spark, name) else 0
-    _finish(start_load_on_arrival(spark, folder, location, run.path("checkpoints", table),
+    _finish(start_load_on_arrival(spark, folder, location, run.path("checkpoints", table), schema,
                                   trigger=sinks.AVAILABLE_NOW))
-    tables.register_external_table(spark, name, schemas.CART_WINDOW_SCHEMA, location)
+    tables.register_external_table(spark, name, schema, location)
     after = tables.table_row_count(spark, name)
     return tables.LoadResult(after - before, spark, name)
 
@@ -305,3 +363,9 @@ FROM parsed_messages WHERE pid IS NULL GROUP BY ALL"""
 
 VISIT_STREAM_ARCHIVE_SQL = f"""WITH {_PARSED}
 SELECT category, date_time, "type", pid, state, sub_category, ip_address FROM parsed_messages"""
+
+
+VISIT_DEDUP_ARCHIVE_SQL = f"""WITH {_PARSED}
+SELECT msg_id, category, date_time, "type", pid, state, sub_category, ip_address,
+       CAST(timezone('UTC', date_time) AS DATE) AS event_date
+FROM parsed_messages WHERE is_obj QUALIFY row_number() OVER (PARTITION BY payload ORDER BY msg_id) = 1"""

@@ -8,6 +8,7 @@ from runway.plans import flight_files as ff
 from runway.plans import flight_tables as ft
 from runway.plans import table_import as ti
 from runway.plans import visit_tables as vt
+from runway.plans import window_pipeline as wp
 from runway.streaming import visit_streams as vs
 from tests.sql_check import assert_same_rows
 
@@ -56,6 +57,9 @@ CASES = [
     (vs.running_cart_counts, vs.RUNNING_CART_COUNTS_SQL),
     (vs.daily_browse_counts_stream, vs.DAILY_BROWSE_COUNTS_STREAM_SQL),
     (vs.visit_stream_archive, vs.VISIT_STREAM_ARCHIVE_SQL),
+    (vs.visit_dedup_archive, vs.VISIT_DEDUP_ARCHIVE_SQL),
+    (wp.cart_window_pipeline, wp.CART_WINDOW_PIPELINE_SQL),
+    (ft.knock_on_delays, ft.KNOCK_ON_DELAYS_SQL),
 ]
 
 
