@@ -168,16 +168,16 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, lead
     """node and root for every set that is linked to another, directly or through others.
 
     In the first turns each list compares its sets with one leader only, and
-    sets that are already connected are never compared. What is still apart
-    in the end is compared pair by pair.
+    sets that are already connected are never compared. Once leaders find no
+    more links, what is still apart is compared pair by pair.
     """
     index = rare_value_lists(sets, percent)
     wanted = sets.join(index.select("set_id").distinct(), "set_id", "left_semi")
     full = full_sets(docs, wanted, width)
     index = linkable(index, full, percent)
     links: list[DataFrame] = []
-    roots = None
-    for turn in range(leader_turns + 1):
+    roots, turn, last = None, 0, False
+    while True:
         label = F.col("set_id").alias("label")
         entries = index.select("*", label)
         if roots is not None:
@@ -194,7 +194,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, lead
         # Two sets share no more shingles than either has in common with any set.
         most = F.least("common", "lead.common")
         near = 100 * most >= percent * (F.col("n_shingles") + F.col("lead.n_shingles") - most)
-        if turn < leader_turns:
+        if not last:
             met = join_per_key(entries, lists, "value")
         else:
             still_open = linkable(entries.join(lists.select("value"), "value", "left_semi").drop("common"), full, percent)
@@ -206,8 +206,15 @@ def linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, lead
             met = still_open.join(other, "value").where("label < lead.label").where(first)
         pairs = met.where((F.col("label") != F.col("lead.label")) & near)
         pairs = pairs.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
-        links.append(_verified(_estimated(pairs, sets, percent), full, percent))
-        roots = cut_lineage(connected_components(reduce(DataFrame.union, links)))
+        found = _verified(_estimated(pairs, sets, percent), full, percent)
+        none_found = found.isEmpty()
+        if not none_found:
+            links.append(found)
+            roots = cut_lineage(connected_components(reduce(DataFrame.union, links)))
+        if last:
+            break
+        turn += 1
+        last = none_found or turn == leader_turns
     return roots if roots is not None else sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
 
 
