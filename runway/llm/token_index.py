@@ -21,27 +21,39 @@ from runway.llm.encoding import encode_with_end, encoder
 from runway.llm.words import text_slices
 from runway.workspace import cut_lineage
 
-MAGIC = b"WMX1"
+MAGIC = b"WMX2"
+
+# Each plane carries the number of set bits before every block of this many bytes.
+BLOCK = 512
 FILE_TOKENS = 4 << 20
 
 
 class WaveletMatrix:
     """A run of ids below ``2 ** digits`` as bit-planes with rank and select."""
 
-    def __init__(self, size: int, planes: list[np.ndarray]):
+    def __init__(self, size: int, planes: list[np.ndarray], counts: list[np.ndarray]):
         self.size, self.digits = size, len(planes)
-        self.planes = planes
-        self._counts: list[np.ndarray] | None = None
+        self.planes, self.counts = planes, counts
 
     @classmethod
     def build(cls, ids: np.ndarray, digits: int) -> WaveletMatrix:
+        if len(ids) and int(ids.max()) >> digits:
+            raise ValueError(f"id {ids.max()} does not fit into {digits} binary digits")
         planes, order = [], ids.astype(np.uint16 if digits <= 16 else np.uint32)
         for digit in reversed(range(digits)):
             bits = (order >> digit) & 1 == 1
             planes.append(np.packbits(bits, bitorder="little"))
             # Taking listed places is much faster than taking masked ones.
             order = np.concatenate([order.take(np.flatnonzero(~bits)), order.take(np.flatnonzero(bits))])
-        return cls(len(ids), planes)
+        return cls(len(ids), planes, [cls._block_counts(plane) for plane in planes])
+
+    @staticmethod
+    def _block_counts(plane: np.ndarray) -> np.ndarray:
+        """Set bits before each block, and in the whole plane."""
+        if not len(plane):
+            return np.zeros(1, np.uint64)
+        ones = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK), dtype=np.uint64)
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(ones)])
 
     def _bits(self, level: int) -> np.ndarray:
         return np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
@@ -58,30 +70,22 @@ class WaveletMatrix:
             values = above
         return values.astype(np.uint32)
 
-    @property
-    def counts(self) -> list[np.ndarray]:
-        """Per plane, the set bits before each byte."""
-        if self._counts is None:
-            self._counts = [np.concatenate([[0], np.cumsum(np.bitwise_count(p), dtype=np.int64)]) for p in self.planes]
-        return self._counts
-
     def _rank(self, level: int, place: int) -> int:
         """Set bits of a plane before ``place``."""
         whole, rest = divmod(place, 8)
-        inside = int(self.planes[level][whole]) & ((1 << rest) - 1) if rest else 0
-        return int(self.counts[level][whole]) + inside.bit_count()
+        block = whole // BLOCK
+        inside = int(np.bitwise_count(self.planes[level][block * BLOCK : whole]).sum(dtype=np.int64))
+        last = int(self.planes[level][whole]) & ((1 << rest) - 1) if rest else 0
+        return int(self.counts[level][block]) + inside + last.bit_count()
 
     def _select(self, level: int, nth: int, bit: int) -> int:
         """Place of the ``nth`` (from 0) bit equal to ``bit`` in a plane."""
-        before = self.counts[level] if bit else np.arange(len(self.counts[level])) * 8 - self.counts[level]
-        byte = int(np.searchsorted(before, nth, side="right")) - 1
-        left = nth - int(before[byte])
-        for place in range(8):
-            if (int(self.planes[level][byte]) >> place) & 1 == bit:
-                if not left:
-                    return byte * 8 + place
-                left -= 1
-        raise IndexError(nth)
+        ones = self.counts[level].astype(np.int64)
+        before = ones if bit else np.arange(len(ones)) * BLOCK * 8 - ones
+        # The last entry counts the whole plane and begins no block.
+        block = int(np.searchsorted(before[:-1], nth, side="right")) - 1
+        bits = np.unpackbits(self.planes[level][block * BLOCK : (block + 1) * BLOCK], bitorder="little")
+        return block * BLOCK * 8 + int(np.flatnonzero(bits == bit)[nth - before[block]])
 
     def _zeros(self, level: int) -> int:
         return self.size - int(self.counts[level][-1])
@@ -124,11 +128,11 @@ class WaveletMatrix:
         return place
 
     def to_bytes(self) -> bytes:
-        """The file: magic, size and digits, then each compressed plane behind its length."""
+        """The file: magic, size and digits, then each plane's block counts, and its compressed bits behind their length."""
         parts = [MAGIC, struct.pack("<QB", self.size, self.digits)]
-        for plane in self.planes:
+        for plane, counts in zip(self.planes, self.counts):
             packed = pa.compress(plane, codec="zstd", asbytes=True)
-            parts += [struct.pack("<Q", len(packed)), packed]
+            parts += [counts.astype("<u8").tobytes(), struct.pack("<Q", len(packed)), packed]
         return b"".join(parts)
 
     @classmethod
@@ -136,13 +140,16 @@ class WaveletMatrix:
         if data[:4] != MAGIC:
             raise ValueError("not a token index file")
         size, digits = struct.unpack_from("<QB", data, 4)
-        planes, at = [], 13
+        planes, counts, at = [], [], 13
+        blocks = -(-size // (8 * BLOCK)) + 1
         for _ in range(digits):
+            counts.append(np.frombuffer(data, "<u8", blocks, at))
+            at += 8 * blocks
             (length,) = struct.unpack_from("<Q", data, at)
             plane = pa.decompress(data[at + 8 : at + 8 + length], -(-size // 8), codec="zstd", asbytes=True)
             planes.append(np.frombuffer(plane, np.uint8))
             at += 8 + length
-        return cls(size, planes)
+        return cls(size, planes, counts)
 
 
 FILE_COLUMNS = "range_start long, doc_ids array<long>, doc_tokens array<long>, file binary"
@@ -150,7 +157,7 @@ FILE_FIELDS = ["range_start", "doc_ids", "doc_tokens", "file"]
 FILE_TYPES = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 1, digits: int = 16) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
     """Encode all documents in ascending doc_id order into token index files.
 
     Returns the written table, one row per file: _range (files of lower ranges
@@ -162,6 +169,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 1, dig
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(tokenizer_path, False)
+        digits = max(tokenizer.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         written, held, doc_ids, lengths = 0, [], [], []
 
         def file() -> pa.RecordBatch:
