@@ -208,14 +208,15 @@ def score_quality(
     """
     scored = cut_lineage(docs.select("doc_id", held_out.alias("held_out"), F.arrow_udf(_feature_batch, "array<float>")(F.col("text")).alias("features")))
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label"))
-    training = (
+    labelled = cut_lineage(
         scored.where("not held_out")
         .join(known, F.col("doc_id") == F.col("_id"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "_label")
-        .limit(max_training_rows)
-        .select("features", "_label")
-        .toPandas()
+        .select(F.xxhash64("doc_id").alias("_draw"), "doc_id", "features", "_label")
     )
+    # Hashes are spread evenly, so those below this share of their range are few more than wanted.
+    share = 1.2 * max_training_rows / max(labelled.count(), 1)
+    drawn = labelled.where(F.col("_draw") <= -(2.0**63) + share * 2.0**64) if share < 1 else labelled
+    training = cut_lineage(drawn.orderBy("_draw", "doc_id", "_label").limit(max_training_rows)).select("features", "_label").toPandas()
     x = np.stack(training["features"]).astype(np.float64) if len(training) else np.zeros((0, len(FEATURES)))
     model = fit_model(x, training["_label"].to_numpy(np.float64))
 
