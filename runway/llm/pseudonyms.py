@@ -14,8 +14,10 @@ and access keys and passwords. Digits that fail validation stay as they are.
 from __future__ import annotations
 
 import datetime
+import os
 import re
 import string
+import warnings
 from collections.abc import Callable
 from hashlib import blake2b
 
@@ -97,6 +99,17 @@ def iban_check(country: str, account: str) -> str:
     return f"{98 - int(number) % 97:02d}"
 
 
+KEY_VARIABLE = "PSEUDONYM_KEY"
+
+
+def key_from_environment() -> bytes:
+    """The secret key named by the environment variable; without it an example key that protects nothing."""
+    key = os.environ.get(KEY_VARIABLE)
+    if key is None:
+        warnings.warn(f"{KEY_VARIABLE} is not set: the pseudonyms can be undone by anyone", stacklevel=2)
+    return (key or "public example key").encode()
+
+
 def _fill(shape: str, digits: str) -> str:
     """``shape`` with its digits replaced in order by ``digits``."""
     left = iter(digits)
@@ -211,34 +224,44 @@ SHORTEST_RUN = 7
 
 
 def pseudonymise(text: str, permuter: Permuter) -> tuple[str, int]:
-    """The text with its personal data replaced, and the number of replacements."""
-    count = 0
+    """The text with its personal data replaced, and the number of replacements.
 
-    def replacer(change: Change) -> Callable[[re.Match], str]:
-        def replace(m: re.Match) -> str:
-            nonlocal count
+    All values are found in the original text first, and each is replaced once.
+    """
+    found: list[tuple[int, int, str]] = []
+
+    def without(pattern: re.Pattern, change: Change, piece: str, start: int) -> str:
+        """``piece`` with the pattern's values noted and blotted out, so that no other pattern takes them."""
+
+        def note(m: re.Match) -> str:
             new = change(permuter, m)
-            count += new != m.group()
-            return new
+            if new == m.group():
+                return new
+            found.append((start + m.start(), start + m.end(), new))
+            return "x" * len(new)
 
-        return replace
+        return pattern.sub(note, piece)
 
+    rest = text
     for mark, pattern, change in MARKED:
-        if mark in text:
-            text = pattern.sub(replacer(change), text)
-    done, pieces = 0, []
-    for run in DIGIT_RUN.finditer(text):
+        if mark in rest:
+            rest = without(pattern, change, rest, 0)
+    done = 0
+    for run in DIGIT_RUN.finditer(rest):
         if run.end() - run.start() < SHORTEST_RUN:
             continue
         # Up to three characters before the run (a country code, "+" or "(")
         # and the one after it belong to the value or tell that it is none.
-        start, end = max(done, run.start() - 3), min(run.end() + 1, len(text))
-        piece = text[start:end]
+        start, end = max(done, run.start() - 3), min(run.end() + 1, len(rest))
+        piece = rest[start:end]
         for pattern, change in NUMBERS:
-            piece = pattern.sub(replacer(change), piece)
-        pieces += [text[done:start], piece]
+            piece = without(pattern, change, piece, start)
+        done = end
+    pieces, done = [], 0
+    for start, end, new in sorted(found):
+        pieces += [text[done:start], new]
         done = end
-    return "".join(pieces) + text[done:], count
+    return "".join(pieces) + text[done:], len(found)
 
 
 def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:

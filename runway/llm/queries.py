@@ -13,8 +13,6 @@ from runway.llm import (
 )
 from runway.sources.tables_dir import read_table
 
-PSEUDONYM_KEY = b"replace this key before sharing data"
-
 
 def _fold(folds: int):
     """Remainder of a document id's checksum, for holding documents out."""
@@ -45,7 +43,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymised(docs, PSEUDONYM_KEY).withColumnRenamed("_replaced", "n_replaced")
+    return pseudonyms.pseudonymised(docs, pseudonyms.key_from_environment()).withColumnRenamed("_replaced", "n_replaced")
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

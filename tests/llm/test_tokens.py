@@ -100,3 +100,10 @@ def test_wavelet_matrix_answers(size):
         assert index.count(token) == len(places)
         assert index.count(token, size // 5, size // 2) == np.count_nonzero((places >= size // 5) & (places < size // 2))
         assert [index.find(token, i) for i in range(min(len(places), 40))] == places[:40].tolist()
+
+
+def test_ids_that_do_not_fit_are_refused():
+    with pytest.raises(ValueError, match="does not fit"):
+        WaveletMatrix.build(np.array([1, 70_000]), 16)
+    index = WaveletMatrix.build(np.array([1, 70_000]), 17)
+    assert index.access(1) == 70_000 and index.find(70_000, 0) == 1
