@@ -17,8 +17,6 @@ from runway.llm import packing, pseudonyms, quality_rules, shingle_join, source_
 from runway.sources.tables_dir import read_table
 from runway.workspace import cut_lineage
 
-PSEUDONYM_KEY = b"replace this key before sharing data"
-
 # Near copies: this share of five-word shingles in common, in percent.
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 
@@ -35,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data."""
-    changed = pseudonyms.pseudonymised(docs, PSEUDONYM_KEY).drop("_replaced")
+    changed = pseudonyms.pseudonymised(docs, pseudonyms.key_from_environment()).drop("_replaced")
     if "n_chars" not in docs.columns:
         return changed
     return changed.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast("long"))
