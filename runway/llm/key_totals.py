@@ -10,6 +10,7 @@ common, is sent more than once per block.
 
 from __future__ import annotations
 
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -30,9 +31,12 @@ ANSWERS = "_block long, _part int, totals binary, spread array<long>"
 # this, then how many have any total at all, then the sum of all totals.
 SPREAD_TO = 6
 
-# Key bytes sent besides the range number: with it they tell 2^53 keys apart
+# Key bits sent besides the range number: with it they tell 2^53 keys apart
 # in the smallest setting, and more as ranges are added.
-KEY_BYTES = 6
+KEY_BITS = 48
+
+# How many numbers were packed, and how many bytes each takes.
+HEADER = struct.Struct("<IB")
 
 
 def _partitions(df: DataFrame) -> int:
@@ -74,19 +78,32 @@ def range_bits(docs: DataFrame) -> int:
     return max(5, (_partitions(docs) - 1).bit_length())
 
 
-def low_bytes(keys: np.ndarray) -> np.ndarray:
-    """The part of each key that its range number does not tell."""
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with all their lowest bytes first, then all second ones, and so on."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return HEADER.pack(len(numbers), width) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def from_low_bytes(parts: list[bytes]) -> np.ndarray:
-    """Keys within one range, as numbers."""
-    low = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, KEY_BYTES)
-    wide = np.zeros((len(low), 8), np.uint8)
-    wide[:, :KEY_BYTES] = low
+def unpack(packed: bytes) -> np.ndarray:
+    count, width = HEADER.unpack_from(packed)
+    planes = pa.decompress(packed[HEADER.size :], count * width, "zstd")
+    wide = np.zeros((count, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
     return wide.view("<u8").ravel()
 
 
+def pack_keys(keys: np.ndarray, bits: int) -> bytes:
+    """Ascending keys of one range: the steps between what their range number does not tell."""
+    rest = (keys << np.uint64(bits)) >> np.uint64(64 - KEY_BITS)
+    return pack(np.diff(rest, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """Keys within their range, as numbers."""
+    return np.cumsum(unpack(packed), dtype=np.uint64)
+
+
 def range_edges(keys: np.ndarray, bits: int) -> tuple[np.ndarray, list[int]]:
     """The ranges that ascending keys fall into, and where each begins (and the last ends)."""
     ranges = (keys >> np.uint64(64 - bits)).astype(np.int32)
@@ -94,43 +111,49 @@ def range_edges(keys: np.ndarray, bits: int) -> tuple[np.ndarray, list[int]]:
     return ranges[starts], [*starts.tolist(), len(keys)]
 
 
-def request(block: int, keys: np.ndarray, amounts: np.ndarray, bits: int, family: int = 0) -> pa.Table:
+def request(
+    block: int, keys: np.ndarray, amounts: np.ndarray, bits: int, family: int = 0, marks: np.ndarray | None = None
+) -> pa.Table:
     """Rows that ask for the totals of a block's keys (distinct and ascending) and add its own amounts.
 
-    Keys of different families are totalled apart.
+    Keys of different families are totalled apart. All blocks that ask for a
+    key learn whether any of them marked it.
     """
     ranges, edges = range_edges(keys, bits)
-    low, small = low_bytes(keys), amounts.astype("<u4")
+    sent = amounts.astype(np.uint64) << np.uint64(1)
+    if marks is not None:
+        sent |= marks.astype(np.uint64)
     return pa.table(
         {
             "_block": pa.array([block] * len(ranges), pa.int64()),
             "_part": pa.array(ranges + (family << bits), pa.int32()),
-            "keys": pa.array([low[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-            "amounts": pa.array([small[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+            "keys": pa.array([pack_keys(keys[a:b], bits) for a, b in zip(edges, edges[1:])], pa.binary()),
+            "amounts": pa.array([pack(sent[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
         }
     )
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    keys, amounts = rows["keys"].to_pylist(), rows["amounts"].to_pylist()
-    values = from_low_bytes(keys)
+    keys = [unpack_keys(k) for k in rows["keys"].to_pylist()]
+    edges = np.cumsum([0, *map(len, keys)])
+    values = np.concatenate(keys)
     order = np.argsort(values, kind="stable")
-    first = np.flatnonzero(np.concatenate([[True], values[order][1:] != values[order][:-1]]))
-    sums = np.add.reduceat(np.frombuffer(b"".join(amounts), "<u4")[order].astype(np.int64), first)
-    totals = np.empty(len(values), np.int64)
-    totals[order] = np.repeat(sums, np.diff(np.append(first, len(values))))
-    # One block per key is told so by a negative total.
-    totals[order[first]] *= -1
-    packed = totals.astype("<i4" if sums.max() < 1 << 31 else "<i8")
-    edges = np.cumsum([0, *(len(k) // KEY_BYTES for k in keys)])
-    answers = [packed[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+    values = values[order]
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    amounts = np.concatenate([unpack(a) for a in rows["amounts"].to_pylist()]).astype(np.int64)[order]
+    sums = np.add.reduceat(amounts >> 1, first)
+    marked = np.bitwise_or.reduceat(amounts & 1, first)
+    answers = np.empty(len(values), np.int64)
+    answers[order] = np.repeat(sums << 2 | marked << 1, np.diff(np.append(first, len(values))))
+    # One block per key with a total is told to stand for it.
+    answers[order[first]] |= sums > 0
     spread = [*np.bincount(sums[sums <= SPREAD_TO], minlength=SPREAD_TO + 1)[1:], np.count_nonzero(sums), sums.sum()]
     return pa.table(
         {
             "_block": rows["_block"],
             "_part": rows["_part"],
-            "totals": pa.array(answers, pa.binary()),
-            "spread": pa.array([spread] + [None] * (len(answers) - 1), pa.list_(pa.int64())),
+            "totals": pa.array([pack(answers[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
+            "spread": pa.array([spread] + [None] * (len(keys) - 1), pa.list_(pa.int64())),
         }
     )
 
@@ -140,17 +163,17 @@ def totals_of(requests: DataFrame) -> DataFrame:
     return requests.groupBy("_part").applyInArrow(_add_up, ANSWERS)
 
 
-def read_totals(answers: pa.Table, keys: np.ndarray, bits: int, family: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Totals of a block's keys (as given to ``request``), and for which keys the block stands for all blocks.
+def read_totals(
+    answers: pa.Table, keys: np.ndarray, bits: int, family: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Totals of a block's keys (as given to ``request``), for which the block stands, and which are marked.
 
     Exactly one of the blocks that ask for a key with a total stands for it.
     """
-    ranges, edges = range_edges(keys, bits)
-    sizes = dict(zip((ranges + (family << bits)).tolist(), np.diff(edges).tolist()))
-    totals = [np.zeros(0, np.int64)]
+    wanted = set((range_edges(keys, bits)[0] + (family << bits)).tolist())
+    found = [np.zeros(0, np.uint64)]
     for row in answers.select(["_part", "totals"]).sort_by("_part").to_pylist():
-        size = sizes.get(row["_part"])
-        if size and row["totals"] is not None:
-            totals.append(np.frombuffer(row["totals"], f"<i{len(row['totals']) // size}").astype(np.int64))
-    joined = np.concatenate(totals)
-    return np.abs(joined), joined < 0
+        if row["_part"] in wanted and row["totals"] is not None:
+            found.append(unpack(row["totals"]))
+    joined = np.concatenate(found).astype(np.int64)
+    return joined >> 2, joined & 1 > 0, joined & 2 > 0

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runway.llm.key_totals import (
-    REQUESTS, SPREAD_TO, from_low_bytes, low_bytes, range_bits, range_edges, read_totals, request, text_blocks, totals_of,
+    REQUESTS, SPREAD_TO, pack_keys, range_bits, range_edges, read_totals, request, text_blocks, totals_of, unpack_keys,
 )
 from runway.llm.words import window_codes, word_codes
 from runway.workspace import cut_lineage
@@ -87,27 +87,37 @@ class Block:
         return np.add.reduceat(values, starts)
 
 
-def _counts(block: Block, answers: pa.Table, length: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Corpus counts of each token's sequence; a token of each distinct sequence; which of those the block stands for."""
+@dataclass
+class Counted:
+    """Corpus counts of a block's sequences of one length."""
+
+    counts: np.ndarray  # per token, of the sequence that ends there
+    awaited: np.ndarray  # per token, whether a text that is not learned from has that sequence too
+    own: np.ndarray  # one token for each distinct sequence that this block stands for
+
+
+def _counts(block: Block, answers: pa.Table, length: int, bits: int) -> Counted:
     keys, first, places = np.unique(block.sequences(length), return_index=True, return_inverse=True)
-    totals, stands = read_totals(answers, keys, bits, length)
-    return totals[places], first, stands
+    totals, stands, marked = read_totals(answers, keys, bits, length)
+    return Counted(totals[places], marked[places], first[stands])
+
 
+def _before(block: Block, values: np.ndarray, at_start: int | bool) -> np.ndarray:
+    """For each token the value of the one before it, and ``at_start`` for the first of each text.
 
-def _context_counts(block: Block, counts: np.ndarray, length: int, texts: int) -> np.ndarray:
-    """How often the ``length`` words before each token occur; ``counts`` are those of the sequences ending at it."""
-    before = np.roll(counts, 1)
-    before[np.cumsum(block.lengths) - block.lengths] = texts
-    # Further start marks in front leave the count of what follows them as it is.
+    Turns what is known of the sequence ending at a token into what is known
+    of the next token's context. Further start marks in front change nothing.
+    """
+    before = np.roll(values, 1)
+    before[np.cumsum(block.lengths) - block.lengths] = at_start
     return before
 
 
 def _packed_rows(block: int, keys: np.ndarray, length: int, bits: int, *values: np.ndarray) -> pa.Table:
     """Contexts (distinct and ascending) by key range, with what the block gives to their weights, or nothing to ask for them."""
     ranges, edges = range_edges(keys, bits)
-    columns = [
-        pa.array([c[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for c in (low_bytes(keys), *values)
-    ]
+    columns = [pa.array([pack_keys(keys[a:b], bits) for a, b in zip(edges, edges[1:])], pa.binary())]
+    columns += [pa.array([c[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for c in values]
     columns += [pa.nulls(len(ranges), pa.binary())] * (3 - len(columns))
     numbers = [pa.array([block] * len(ranges), pa.int64()), pa.array(ranges + (length << bits), pa.int32())]
     return pa.table(numbers + columns, ["_block", "_part", "keys", "freed", "seen"])
@@ -117,13 +127,12 @@ def _weights(rows: pa.Table) -> pa.Table:
     """For each asked context, the log of its freed occurrences over the lower-order share of its unseen words."""
     given = rows.filter(pc.is_valid(rows["freed"]))
     asked = rows.filter(pc.is_null(rows["freed"]))
-    keys, places = np.unique(from_low_bytes(given["keys"].to_pylist()), return_inverse=True)
+    parts = [np.zeros(0, np.uint64), *map(unpack_keys, given["keys"].to_pylist())]
+    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
     freed = np.bincount(places, np.frombuffer(b"".join(given["freed"].to_pylist()), "<f4"), len(keys))
     seen = np.bincount(places, np.frombuffer(b"".join(given["seen"].to_pylist()), "<f4"), len(keys))
     weight = np.log10(freed) - np.log10(np.maximum(1 - seen, 1e-12))
-    answers = [
-        weight[np.searchsorted(keys, from_low_bytes([k]))].astype("<f8").tobytes() for k in asked["keys"].to_pylist()
-    ]
+    answers = [weight[np.searchsorted(keys, unpack_keys(k))].astype("<f8").tobytes() for k in asked["keys"].to_pylist()]
     return pa.table({"_block": asked["_block"], "_part": asked["_part"], "weights": pa.array(answers, pa.binary())})
 
 
@@ -137,23 +146,27 @@ class Scorer:
         """Log10 probability of each token by sequences of up to ``upto`` words.
 
         The second result holds, for the next order, what the block gives to
-        and asks of that order's context weights.
+        and asks of that order's context weights. Only texts that are not
+        learned from have unseen sequences, so only their contexts need weights.
         """
         one = self.stats[1]
-        counts, _, _ = _counts(block, answers, 1, self.bits)
+        found = _counts(block, answers, 1, self.bits)
+        counts = found.counts
         kept = np.where(counts > 0, counts - one.freed_by(counts), one.freed_total)
         log_p = np.log10(kept / one.tokens) if one.tokens else np.zeros(len(counts))
         for length in range(2, upto + 2):
             if length > self.order:
                 return log_p, {}
-            context = _context_counts(block, counts, length - 1, self.texts)
-            counts, first, stands = _counts(block, answers, length, self.bits)
+            context = _before(block, counts, self.texts)
+            awaited = _before(block, found.awaited, True)
+            found = _counts(block, answers, length, self.bits)
+            counts = found.counts
             stats = self.stats[length]
             contexts = block.sequences(length - 1, back=1)
             unseen = (counts == 0) & (context > 0)
             asked = np.unique(contexts[unseen])
             if length == upto + 1:
-                own = first[stands]
+                own = found.own[awaited[found.own]]
                 keys, places = np.unique(contexts[own], return_inverse=True)
                 return log_p, {
                     "keys": keys,
@@ -197,7 +210,9 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
         tables = []
         for length in range(1, order + 1):
             keys, places = np.unique(block.sequences(length), return_inverse=True)
-            tables.append(request(number, keys, np.bincount(places, block.learned, len(keys)), bits, length))
+            learned = np.bincount(places, block.learned, len(keys))
+            awaited = np.bincount(places, ~block.learned, len(keys)) > 0
+            tables.append(request(number, keys, learned, bits, length, awaited))
         return pa.concat_tables(tables)
 
     counts = cut_lineage(totals_of(blocks.groupBy("_block").applyInArrow(ask, REQUESTS)))
@@ -233,7 +248,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         block = Block(rows, order)
         log_p, _ = scorer.run(block, known, order)
-        seen, _, _ = _counts(block, known, 1, bits)
+        seen = _counts(block, known, 1, bits).counts
         one = stats[1]
         base = np.log10((seen + 1) / (one.tokens + one.kinds + 1))
         return pa.table(
