@@ -2,11 +2,12 @@
 
 Three measures of every text are summarised by quantile sketches per language
 and source. Sketches merge, so partial ones are built where the rows are, and
-small groups borrow the merged sketch of their language or of the whole corpus.
+those of a language and of the whole corpus steady the groups with few texts.
 A document is rejected if a measure lies far from what is usual in its group:
-what is normal for one source need not be normal for another. Poor pages come
-in numbers, often as copies of each other, so copies weigh as one text and
-the spread is taken from the side of the median that poor pages leave alone.
+what is normal for one source need not be normal for another. How far is too
+far follows from the sketches alone. Poor pages come in numbers, often as
+copies of each other, so copies weigh as one text and the spread is taken from
+the side of the median that poor pages leave alone.
 """
 
 from __future__ import annotations
@@ -26,14 +27,8 @@ SYMBOLS = "[#*$%&|<>]"
 REPEAT_WIDTH = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Measure: smallest distance from the group's median that can reject a
-# document. Groups whose documents hardly differ would otherwise reject
-# ordinary ones.
-MEASURES: dict[str, float] = {
-    "symbols_per_word": 0.15,
-    "dup_line_share": 0.3,
-    "word_length": 2.2,
-}
+# Measure: whether unusually low values are suspicious too.
+MEASURES: dict[str, bool] = {"symbols_per_word": False, "dup_line_share": False, "word_length": True}
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -112,13 +107,23 @@ def text_counts(text: Column) -> Column:
     return F.arrow_udf(_count_batch, ", ".join(f"{c} long" for c in [*COUNTS, "sample"])).asNondeterministic()(text)
 
 
-def _measures(counts: str) -> dict[str, Column]:
-    words = F.greatest(F.col(f"{counts}.n_words"), F.lit(1))
+def _measures(counts: str, doubt: int) -> dict[str, Column]:
+    """The measures of a text if it had ``doubt`` more symbols and repeated lines (fewer, if negative).
+
+    A text without symbols shows only that its source has fewer than one in so
+    many words. The sketches therefore take one more than was found, and the
+    verdict one less: a single symbol condemns no text, however short.
+    """
+
+    def doubted(count: str) -> Column:
+        return F.greatest(F.col(f"{counts}.{count}") + doubt, F.lit(0))
+
+    # Ten words of five letters are added, so that few words weigh little.
+    words = F.col(f"{counts}.n_words") + 10
     return {
-        "symbols_per_word": F.col(f"{counts}.n_symbols") / words,
-        "dup_line_share": F.col(f"{counts}.n_dup_lines") / F.sqrt(words),
-        # Ten words of five letters are added, so that few words weigh little.
-        "word_length": (F.col(f"{counts}.word_chars") + 50) / (words + 10),
+        "symbols_per_word": doubted("n_symbols") / words,
+        "dup_line_share": doubted("n_dup_lines") / F.sqrt(words),
+        "word_length": (F.col(f"{counts}.word_chars") + 50) / words,
     }
 
 
@@ -128,21 +133,22 @@ def base_failed(counts: str) -> Column:
     return (words < 10) | (100 * repeated > 20 * words)
 
 
-def group_limits(counted: DataFrame, reach: float = 4.0, min_rows: int = 100) -> DataFrame:
+def group_limits(counted: DataFrame, reach: float = 12.0, steadying: int = 30) -> DataFrame:
     """Lowest and highest accepted value of each measure per language and source.
 
     ``counted`` has _lang, _source and _counts. Documents failing the base
     rules are left out of the sketches, and those of a group with the same
     sample count as one text. Limits lie ``reach`` times the spread from the
-    median. The spread is twice the distance to the nearer quartile: poor
-    pages pull the other one away once they are a quarter of the texts.
-    Groups of fewer than ``min_rows`` texts use their language's sketch, or
-    the whole corpus's if that is small too.
+    middle. The spread is twice the distance from the median to the nearer
+    quartile, as poor pages pull the other one away once they are a quarter of
+    the texts, and at least the average spread of all groups. The middle is
+    the group's median, averaged with its language's as if that were
+    ``steadying`` more texts, and the language's with the corpus's likewise.
     """
     measured = (
         counted.where(~base_failed("_counts"))
         .groupBy("_lang", "_source", F.col("_counts.sample").alias("_sample"))
-        .agg(*[F.min(m).alias(name) for name, m in _measures("_counts").items()])
+        .agg(*[F.min(m).alias(name) for name, m in _measures("_counts", doubt=1).items()])
     )
     groups = cut_lineage(
         measured.groupBy("_lang", "_source").agg(
@@ -151,38 +157,46 @@ def group_limits(counted: DataFrame, reach: float = 4.0, min_rows: int = 100) ->
         )
     )
     merged = [F.sum("_rows").alias("_rows"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
-    languages = groups.groupBy(F.col("_lang").alias("_of")).agg(*merged)
-    corpus = groups.agg(*merged)
 
-    def limits(sketches: DataFrame, level: str) -> DataFrame:
-        columns = []
-        for name, slack in MEASURES.items():
+    def summary(sketches: DataFrame, level: str) -> DataFrame:
+        """Median and spread of each measure, and the number of texts."""
+        columns = [F.col("_rows").alias(f"{level}_rows")]
+        for name in MEASURES:
             low, middle, high = (
                 F.when(F.col("_rows") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (0.25, 0.5, 0.75)
             )
-            spread = 2 * F.least(middle - low, high - middle)
-            width = F.greatest(reach * spread, F.lit(slack))
-            columns.append(F.struct((middle - width).alias("low"), (middle + width).alias("high")).alias(name))
-        keys = [c for c in ("_lang", "_source", "_of") if c in sketches.columns]
-        return sketches.select(*keys, F.col("_rows").alias(f"_{level}_rows"), F.struct(*columns).alias(f"_{level}"))
-
-    keys = counted.select("_lang", "_source").distinct()
-    own = limits(groups, "own").withColumnsRenamed({"_lang": "_own_lang", "_source": "_own_source"})
+            columns += [middle.alias(f"{level}_{name}"), (2 * F.least(middle - low, high - middle)).alias(f"{level}_{name}_spread")]
+        keys = [c for c in ("_lang", "_source") if c in sketches.columns]
+        return sketches.select(*[F.col(c).alias(f"{level}{c}") for c in keys], *columns)
+
+    own = summary(groups, "own")
+    languages = summary(groups.groupBy("_lang").agg(*merged), "language")
+    corpus = summary(groups.agg(*merged), "corpus")
+    usual = own.agg(
+        *[(F.sum(F.col(f"own_{m}_spread") * F.col("own_rows")) / F.sum("own_rows")).alias(f"usual_{m}") for m in MEASURES]
+    )
     joined = (
-        keys.join(
-            own,
-            F.col("_lang").eqNullSafe(F.col("_own_lang")) & F.col("_source").eqNullSafe(F.col("_own_source")),
-            "left",
-        )
-        .join(limits(languages, "language"), F.col("_lang").eqNullSafe(F.col("_of")), "left")
-        .join(F.broadcast(limits(corpus, "corpus")), F.lit(True), "left")
+        counted.select("_lang", "_source").distinct()
+        .join(own, F.col("_lang").eqNullSafe(F.col("own_lang")) & F.col("_source").eqNullSafe(F.col("own_source")), "left")
+        .join(languages, F.col("_lang").eqNullSafe(F.col("language_lang")), "left")
+        .join(F.broadcast(corpus), F.lit(True), "left")
+        .join(F.broadcast(usual), F.lit(True), "left")
     )
-    chosen = (
-        F.when(F.col("_own_rows") >= min_rows, F.col("_own"))
-        .when(F.col("_language_rows") >= min_rows, F.col("_language"))
-        .otherwise(F.col("_corpus"))
+
+    def steadied(level: str, name: str, wider: Column) -> Column:
+        rows = F.col(f"{level}_rows")
+        return F.coalesce((F.col(f"{level}_{name}") * rows + wider * steadying) / (rows + steadying), wider)
+
+    limits = []
+    for name, both_sides in MEASURES.items():
+        middle = steadied("own", name, steadied("language", name, F.col(f"corpus_{name}")))
+        # Rounding must not reject texts that are all alike.
+        width = reach * F.greatest(f"own_{name}_spread", f"usual_{name}") + 1e-9
+        low = middle - width if both_sides else F.lit(0.0)
+        limits.append(F.struct(low.alias("low"), (middle + width).alias("high")).alias(name))
+    return joined.select(
+        F.col("_lang").alias("_limit_lang"), F.col("_source").alias("_limit_source"), F.struct(*limits).alias("_limits")
     )
-    return joined.select(F.col("_lang").alias("_limit_lang"), F.col("_source").alias("_limit_source"), chosen.alias("_limits"))
 
 
 def _with_counts(docs: DataFrame) -> DataFrame:
@@ -202,7 +216,7 @@ def _with_verdict(counted: DataFrame, limits: DataFrame) -> DataFrame:
         "left",
     )
     within = F.lit(True)
-    for name, value in _measures("_counts").items():
+    for name, value in _measures("_counts", doubt=-1).items():
         inside = value.between(F.col(f"_limits.{name}.low"), F.col(f"_limits.{name}.high"))
         within = within & F.coalesce(inside, F.lit(True))
     return matched.withColumn("_kept", ~base_failed("_counts") & within)

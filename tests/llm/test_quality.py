@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runway.llm.quality_model import fit_model, score_quality
-from runway.llm.quality_rules import judge_documents, keep_good_documents
+from runway.llm.quality_rules import group_limits, judge_documents, keep_good_documents, text_counts
 from tests.llm.texts import ODD_TEXTS, made_up_words, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
@@ -74,6 +74,29 @@ def test_many_poor_pages_do_not_widen_the_limits(spark, n_poor, n_copies):
     assert {r.doc_id for r in judge_documents(docs).where("kept").collect()} == set(range(300))
 
 
+def test_widths_follow_the_data(spark):
+    # Made up for the test: word lengths vary little in one source and much in the other.
+    def text(i: int, source: str) -> str:
+        extra = i % 5 if source == "even" else 8 * (i % 5)
+        return " ".join([f"w{i}x{k}".ljust(8, "y") for k in range(40)] + ["z" * 8 + "y" * extra] * 4)
+
+    rows = [(i, text(i, source), "en", source, "x") for source in ("even", "mixed") for i in range(200)]
+    counted = spark.createDataFrame(rows, SCHEMA).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), text_counts(F.col("text")).alias("_counts")
+    )
+    widths = {
+        r._limit_source: r._limits.word_length.high - r._limits.word_length.low for r in group_limits(counted).collect()
+    }
+    lengths = {s: [(len(t.replace(" ", "")) + 50) / 54 for _, t, _, source, _ in rows if source == s] for s in widths}
+    spreads = {}
+    for source, values in lengths.items():
+        low, middle, high = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
+        spreads[source] = 2 * min(middle - low, high - middle)
+    usual = np.mean(list(spreads.values()))
+    assert widths == {s: pytest.approx(24 * max(spread, usual), rel=0.01) for s, spread in spreads.items()}
+    assert widths["mixed"] > 1.5 * widths["even"]
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.5)).astype(float)
