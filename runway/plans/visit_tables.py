@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from runway import schemas
 from runway.functions.visits import is_json_object_payload, parse_visit_payload, parse_visit_urls, visit_payload
+from runway.operators import baskets
 from runway.operators import visits as ops
 from runway.sources import files, tables
 from runway.sources import tables_dir as src
@@ -275,6 +276,24 @@ QUALIFY product_rank <= 10
 """
 
 
+def carted_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that archived visitors added to cart on the same day, for recommendations."""
+    return baskets.carted_together(src.visit_archive(spark, tables_dir))
+
+
+CARTED_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT ip_address, CAST(date_time AS DATE) AS day, pid FROM visit_archive
+           WHERE pid IS NOT NULL AND ip_address IS NOT NULL AND date_time IS NOT NULL),
+n AS (SELECT pid, count(*) AS carts FROM l GROUP BY pid),
+p AS (SELECT a.pid AS pid_a, b.pid AS pid_b, count(*) AS carts_together
+      FROM l a JOIN l b ON a.ip_address = b.ip_address AND a.day = b.day AND a.pid < b.pid GROUP BY ALL)
+SELECT pid_a, pid_b, carts_together, a.carts AS carts_a, b.carts AS carts_b,
+       carts_together::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT ip_address, day FROM l))
+       / (a.carts::DOUBLE * b.carts) AS lift
+FROM p JOIN n a ON a.pid = pid_a JOIN n b ON b.pid = pid_b
+"""
+
+
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each archived address, with the browsing before the first add-to-cart."""
     return ops.visitor_sessions(src.visit_archive(spark, tables_dir))

@@ -37,6 +37,7 @@ CASES = [
     (vt.cart_windows_closed_rows, vt.CART_WINDOWS_CLOSED_ROWS_SQL),
     (vt.cart_windows_update_rows, vt.CART_WINDOWS_UPDATE_ROWS_SQL),
     (vt.daily_top_products, vt.DAILY_TOP_PRODUCTS_SQL),
+    (vt.carted_together, vt.CARTED_TOGETHER_SQL),
     (vt.visitor_sessions, vt.VISITOR_SESSIONS_SQL),
     (vt.visit_url_parse, vt.VISIT_URL_PARSE_SQL),
     (vt.visit_event_encode, vt.VISIT_EVENT_ENCODE_SQL),
