@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from runway import schemas
 from runway.functions.visits import is_json_object_payload, parse_visit_payload, parse_visit_urls, visit_payload
-from runway.operators import baskets
+from runway.operators import baskets, delivery_audit
 from runway.operators import visits as ops
 from runway.sources import files, tables
 from runway.sources import tables_dir as src
@@ -258,6 +258,11 @@ def cart_windows_update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.replayed_cart_windows(timed_carts(spark, tables_dir))
 
 
+def clickstream_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the messages of each hour: why topic, archive and cart windows hold different numbers."""
+    return delivery_audit.messages_by_fate(src.visit_messages(spark, tables_dir))
+
+
 # ----------------------------------------------------------- visitor reports
 
 
@@ -448,3 +453,15 @@ FROM k GROUP BY window_start_time, category, "type", state"""
 CART_WINDOWS_CLOSED_ROWS_SQL = f"""SELECT w.* FROM ({CART_WINDOWS_UPDATE_ROWS_SQL}) w
 WHERE window_end_time <= (WITH {PARSED_MESSAGES_CTE} SELECT max(date_time) - INTERVAL 2 MINUTE
                           FROM parsed_messages WHERE pid IS NOT NULL)"""
+
+CLICKSTREAM_AUDIT_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+m AS (SELECT *, date_trunc('hour', timezone('UTC', broker_time)) AS delivery,
+             is_obj AND row_number() OVER (PARTITION BY payload ORDER BY msg_id) = 1 AS archived FROM parsed_messages),
+w AS (SELECT d.delivery, (SELECT max(date_time) FROM m e WHERE e.pid IS NOT NULL AND e.delivery < d.delivery)
+                         - INTERVAL 2 MINUTE AS watermark FROM (SELECT DISTINCT delivery FROM m) d)
+SELECT timezone('UTC', delivery) AS delivery_hour, count(*) AS messages, count(*) FILTER (NOT is_obj) AS malformed,
+       count(*) FILTER (is_obj AND NOT archived) AS copies, count(*) FILTER (archived AND pid IS NULL) AS listing_views,
+       count(*) FILTER (archived AND pid IS NOT NULL) AS cart_adds,
+       count(*) FILTER (archived AND date_time IS NULL) AS undated,
+       count(*) FILTER (pid IS NOT NULL AND to_timestamp(floor(epoch(date_time) / 30) * 30 + 30) <= watermark) AS late_carts
+FROM m JOIN w USING (delivery) GROUP BY delivery"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from runway.plans import archive_upkeep as au
 from runway.plans import flight_files as ff
 from runway.plans import flight_tables as ft
 from runway.plans import table_import as ti
@@ -61,6 +62,8 @@ CASES = [
     (vs.visit_dedup_archive, vs.VISIT_DEDUP_ARCHIVE_SQL),
     (wp.cart_window_pipeline, wp.CART_WINDOW_PIPELINE_SQL),
     (ft.knock_on_delays, ft.KNOCK_ON_DELAYS_SQL),
+    (vt.clickstream_audit, vt.CLICKSTREAM_AUDIT_SQL),
+    (au.archive_repair, au.ARCHIVE_REPAIR_SQL),
 ]
 
 
