@@ -88,9 +88,13 @@ def keep_latest_result(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The complete result of the newest finished batch under ``path``."""
+def read_latest_result(
+    spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None
+) -> DataFrame:
+    """The complete result of the newest finished batch under ``path``, or of the newest one ``before`` a batch."""
     finished = spark.read.schema("batch_id long, turn int").parquet(f"{path}/finished")
+    if before is not None:
+        finished = finished.where(F.col("batch_id") < before)
     newest = finished.orderBy(F.desc("batch_id")).first()
     return spark.read.schema(schema).parquet(f"{path}/rows_{newest.turn}")
 

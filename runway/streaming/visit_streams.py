@@ -9,6 +9,8 @@ as an argument for continuous runs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -365,6 +367,72 @@ VISIT_STREAM_ARCHIVE_SQL = f"""WITH {_PARSED}
 SELECT category, date_time, "type", pid, state, sub_category, ip_address FROM parsed_messages"""
 
 
+# --------------------------------------------------------- busiest products
+
+# The products so far: a summary of fixed size, and the number of add-to-carts in it.
+PRODUCT_SUMMARY_SCHEMA = (
+    "sketch struct<sketch: binary, maxItemsTracked: int, itemDataType: int, itemDataTypeDDL: string>, carts bigint"
+)
+
+
+def products_to_track(share: float) -> int:
+    """Products that a summary must track to miss none with ``share`` of all add-to-carts.
+
+    A summary of m slots is off by at most 3.5 / m of all add-to-carts, lists
+    each product above twice that, and fills three quarters of its slots.
+    """
+    return 3 * 2 ** math.ceil(math.log2(7 / share)) // 4
+
+
+def start_busiest_products(
+    messages: DataFrame, result: str, checkpoint: str, share: float = 0.001, trigger: str | None = "30 seconds"
+) -> StreamingQuery:
+    """Keep a summary of the products added to cart, whose size doesn't grow with the stream or its products.
+
+    Each batch adds its own summary to the one that the batch before left. A
+    batch that is repeated after a failure starts from that same one again.
+    """
+    tracked, keep = products_to_track(share), sinks.keep_latest_result(result)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        total = batch.agg(F.expr(f"approx_top_k_accumulate(pid, {tracked})").alias("sketch"), F.count("pid").alias("carts"))
+        if batch_id > 0:
+            before = sinks.read_latest_result(batch.sparkSession, result, PRODUCT_SUMMARY_SCHEMA, before=batch_id)
+            total = total.union(before).agg(
+                F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("carts").alias("carts")
+            )
+        keep(total, batch_id)
+
+    carts = ops.cart_events(parsed_stream(messages, ["pid"]))
+    return sinks.for_each_batch(carts, write, checkpoint, "append", trigger)
+
+
+def busiest_products(spark: SparkSession, result: str, share: float = 0.001) -> DataFrame:
+    """Products with at least ``share`` of all add-to-carts so far: pid, cart_count and carts.
+
+    No such product is missing. ``cart_count`` is exact while there are no more
+    products than the summary tracks; beyond that it is too high by at most half
+    of ``share`` of all add-to-carts.
+    """
+    summary = sinks.read_latest_result(spark, result, PRODUCT_SUMMARY_SCHEMA)
+    listed = F.expr(f"inline(approx_top_k_estimate(sketch, {products_to_track(share)}))").alias("pid", "cart_count")
+    return summary.select(listed, "carts").where(F.col("cart_count") >= F.col("carts") * share)
+
+
+def busiest_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least a thousandth of all add-to-carts, once the whole stream is consumed."""
+    run = new_run(spark, "busiest-products")
+    result = run.path("products")
+    _finish(start_busiest_products(src.message_stream(spark, tables_dir), result,
+                                   run.path("checkpoints", "products"), trigger=sinks.AVAILABLE_NOW))
+    return busiest_products(spark, result)
+
+
+# Exact counts: the same while the products are no more than the summary tracks.
+BUSIEST_PRODUCTS_SQL = f"""WITH {_PARSED}, c AS (SELECT pid, count(*) AS cart_count FROM parsed_messages WHERE pid IS NOT NULL GROUP BY pid)
+SELECT pid, cart_count, CAST((SELECT sum(cart_count) FROM c) AS BIGINT) AS carts FROM c
+WHERE cart_count >= (SELECT sum(cart_count) FROM c) * 0.001"""
+
 VISIT_DEDUP_ARCHIVE_SQL = f"""WITH {_PARSED}
 SELECT msg_id, category, date_time, "type", pid, state, sub_category, ip_address,
        CAST(timezone('UTC', date_time) AS DATE) AS event_date

@@ -59,6 +59,7 @@ CASES = [
     (vs.running_cart_counts, vs.RUNNING_CART_COUNTS_SQL),
     (vs.daily_browse_counts_stream, vs.DAILY_BROWSE_COUNTS_STREAM_SQL),
     (vs.visit_stream_archive, vs.VISIT_STREAM_ARCHIVE_SQL),
+    (vs.busiest_products_stream, vs.BUSIEST_PRODUCTS_SQL),
     (vs.visit_dedup_archive, vs.VISIT_DEDUP_ARCHIVE_SQL),
     (wp.cart_window_pipeline, wp.CART_WINDOW_PIPELINE_SQL),
     (ft.knock_on_delays, ft.KNOCK_ON_DELAYS_SQL),
