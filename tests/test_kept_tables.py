@@ -110,6 +110,29 @@ def test_only_differing_id_ranges_are_replaced(spark):
     assert range_sync.update_copy(source, table, 50).isEmpty()
 
 
+def test_wide_ranges_are_read_again_only_in_part(spark, monkeypatch):
+    source = spark.range(100_000).select((F.col("id") * 500 - 7_000_000).alias("id"), (F.col("id") % 7).alias("a"))
+    width = range_sync.range_width(source, ranges=20)
+    assert range_sync.range_width(source.limit(0)) == range_sync.range_width(source.limit(1)) == range_sync.STEP
+    # Every 4,000th row was changed; the first rows were deleted and the last are new.
+    number = (F.col("id") + 7_000_000) / 500
+    copy = source.where(number < 90_000).withColumn("a", F.when(number % 4000 != 9, F.col("a")))
+    source = source.where(number >= 1000)
+    run = new_run(spark, "wide")
+    table = run.table("copy")
+    range_sync.create_copy(copy, table, run.path("copy"), width)
+    assert len(tables.table_partitions(spark, table)) <= 21
+    read = []
+    changed_ids = range_sync.changed_ids
+    monkeypatch.setattr(range_sync, "changed_ids", lambda again, before: read.append(again.count()) or changed_ids(again, before))
+    changes = range_sync.update_copy(source, table, width)
+    assert {r.change: r["count"] for r in changes.groupBy("change").count().collect()} == {"changed": 22, "inserted": 10_000, "deleted": 1000}
+    assert read == [10_022]
+    after = spark.table(table).drop("id_range")
+    assert after.exceptAll(source).isEmpty() and source.exceptAll(after).isEmpty()
+    assert range_sync.update_copy(source, table, width).isEmpty()
+
+
 def flight(airline: str, delay: int, day: str = "2026-03-02") -> str:
     fields = {"flight_date": day, "airline_code": airline, "source_airport": "AAA", "destination_airport": "BBB"}
     return json.dumps(fields | {"distance": 100, "arrival_delay": delay, "departure_delay": None})
